@@ -80,3 +80,61 @@ def confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 def confusion_long(spark: SparkSession, folder: str) -> DataFrame:
     return ev.confusion_long(scored_rows(spark, folder))
+
+
+# -- reference SQL (DuckDB dialect), read by tests ---------------------------------------
+
+from tablelearn.plans.sql_common import (  # noqa: E402
+    CLEAN_BOTH,
+    PIXELS_USABLE,
+    STAND_IN,
+    current,
+)
+
+_SCORED = f"""
+known AS (SELECT DISTINCT label FROM ({CLEAN_BOTH}) WHERE split = 'train'),
+evaluated AS (
+  SELECT image_id, label, label IN (SELECT label FROM known) AS is_scored
+  FROM {current('digit_test')} WHERE {PIXELS_USABLE}),
+scored AS (
+  SELECT image_id, label, {STAND_IN} AS predicted_label FROM evaluated WHERE is_scored)"""
+
+LABEL_PAIRS_SQL = f"WITH {_SCORED} SELECT image_id, label, predicted_label FROM scored"
+
+CORRECT_PREDICTIONS_SQL = (
+    f"WITH {_SCORED} SELECT image_id, label FROM scored WHERE predicted_label = label"
+)
+
+ACCURACY_SCORED_SQL = f"""WITH {_SCORED}
+SELECT count(*)::BIGINT AS scored,
+       count(*) FILTER (WHERE predicted_label = label)::BIGINT AS correct,
+       CASE WHEN count(*) > 0
+            THEN 100.0 * count(*) FILTER (WHERE predicted_label = label) / count(*) END AS accuracy
+FROM scored"""
+
+EVALUATION_REPORT_SQL = f"""WITH {_SCORED},
+c AS (
+  SELECT (SELECT count(*) FROM evaluated) AS evaluated,
+         (SELECT count(*) FROM scored) AS scored,
+         (SELECT count(*) FROM scored WHERE predicted_label = label) AS correct)
+SELECT evaluated::BIGINT AS evaluated, (evaluated - scored)::BIGINT AS skipped,
+       scored::BIGINT AS scored, correct::BIGINT AS correct,
+       CASE WHEN scored > 0 THEN 100.0 * correct / scored END AS accuracy_scored,
+       CASE WHEN evaluated > 0 THEN 100.0 * correct / evaluated END AS accuracy_input
+FROM c"""
+
+ACCURACY_INPUT_SQL = f"""WITH {_SCORED},
+c AS (
+  SELECT (SELECT count(*) FROM evaluated) AS evaluated,
+         (SELECT count(*) FROM scored WHERE predicted_label = label) AS correct)
+SELECT evaluated::BIGINT AS evaluated, correct::BIGINT AS correct,
+       CASE WHEN evaluated > 0 THEN 100.0 * correct / evaluated END AS accuracy
+FROM c"""
+
+CONFUSION_LONG_SQL = f"""WITH {_SCORED}
+SELECT label, predicted_label, count(*)::BIGINT AS n FROM scored
+GROUP BY label, predicted_label"""
+
+CONFUSION_MATRIX_SQL = f"""WITH {_SCORED}
+SELECT label, {", ".join(f"count(*) FILTER (WHERE predicted_label = {d})::BIGINT AS pred_{d}" for d in range(10))}
+FROM scored GROUP BY label ORDER BY label"""

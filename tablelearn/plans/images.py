@@ -183,3 +183,113 @@ def decode_test_labels(spark: SparkSession, folder: str) -> DataFrame:
     clean = img.clean(img.current_images(test)).select("image_id", "label")
     indexed = index_labels(clean, vocab)
     return decode_labels(indexed, vocab).select("image_id", "label_index", "decoded_label")
+
+
+# -- reference SQL (DuckDB dialect), read by tests ---------------------------------------
+
+from tablelearn.plans.sql_common import (  # noqa: E402
+    CLEAN_BOTH,
+    CURRENT_BOTH,
+    PIXEL_LIST,
+    PIXELS_USABLE,
+    VERDICT,
+    current,
+    unit_hash,
+)
+
+IMAGE_VALIDATION_COUNTS_SQL = f"""
+SELECT split, verdict, count(*)::BIGINT AS images
+FROM (SELECT split, {VERDICT} AS verdict FROM ({CURRENT_BOTH}))
+GROUP BY split, verdict"""
+
+IMAGE_QUARANTINE_SQL = f"""
+SELECT split, image_id, ingested_at, verdict AS reason, source_uri
+FROM (SELECT *, {VERDICT} AS verdict FROM ({CURRENT_BOTH}))
+WHERE verdict <> 'valid'"""
+
+CLEAN_IMAGES_SQL = f"""
+SELECT split, image_id, writer_id, captured_at, ingested_at, source_uri, label,
+       list_value({PIXEL_LIST}) AS pixels
+FROM ({CLEAN_BOTH})"""
+
+IMAGE_UPSERT_SQL = f"""
+SELECT image_id, writer_id, captured_at, ingested_at, source_uri, label,
+       list_value({PIXEL_LIST}) AS pixels
+FROM {current('digit_train')}"""
+
+IMAGE_VERSIONS_SQL = """
+WITH v AS (
+  SELECT image_id, ingested_at, count(*) AS copies, any_value(label) AS label
+  FROM digit_train GROUP BY image_id, ingested_at),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY image_id ORDER BY ingested_at) AS first_rank,
+         row_number() OVER (PARTITION BY image_id ORDER BY ingested_at DESC) AS last_rank
+  FROM v),
+g AS (
+  SELECT image_id, count(*)::BIGINT AS versions, sum(copies)::BIGINT AS copies,
+         max(CASE WHEN first_rank = 1 THEN label END) AS first_label,
+         max(CASE WHEN last_rank = 1 THEN label END) AS current_label
+  FROM r GROUP BY image_id)
+SELECT image_id, versions, copies, first_label, current_label,
+       first_label IS DISTINCT FROM current_label AS relabelled
+FROM g WHERE copies > 1"""
+
+IMAGE_ROW_COUNTS_SQL = f"""
+WITH raw AS (
+  SELECT 'train' AS split, image_id, ingested_at FROM digit_train
+  UNION ALL SELECT 'test', image_id, ingested_at FROM digit_test),
+base AS (
+  SELECT split, count(*)::BIGINT AS rows,
+         count(DISTINCT (image_id, ingested_at))::BIGINT AS versions,
+         count(DISTINCT image_id)::BIGINT AS images
+  FROM raw GROUP BY split),
+cl AS (
+  SELECT split, count(*)::BIGINT AS clean,
+         count(*) FILTER (WHERE {unit_hash('split', 'image_id')} < 0.2)::BIGINT AS sampled
+  FROM ({CLEAN_BOTH}) GROUP BY split)
+SELECT b.split, b.rows, b.versions, b.images, coalesce(c.clean, 0)::BIGINT AS clean,
+       coalesce(c.sampled, 0)::BIGINT AS sampled
+FROM base b LEFT JOIN cl c USING (split)"""
+
+SAMPLE_ROWS_SQL = f"""
+SELECT split, image_id FROM ({CLEAN_BOTH})
+WHERE {unit_hash('split', 'image_id')} < 0.2"""
+
+IMAGE_PREVIEW_SQL = f"""
+SELECT image_id, label, writer_id, captured_at, source_uri
+FROM ({CLEAN_BOTH}) WHERE split = 'train'
+ORDER BY image_id LIMIT 20"""
+
+ASSEMBLE_FEATURES_SQL = f"""
+SELECT split, image_id, list_transform(list_value({PIXEL_LIST}), lambda x: CAST(x AS DOUBLE)) AS features
+FROM ({CLEAN_BOTH})"""
+
+BINARIZE_FEATURES_SQL = f"""
+WITH b AS (
+  SELECT split, image_id,
+         list_transform(list_value({PIXEL_LIST}), lambda x: CASE WHEN x > 127.5 THEN 1.0 ELSE 0.0 END::DOUBLE)
+           AS bin_features
+  FROM ({CLEAN_BOTH}))
+SELECT split, image_id, bin_features,
+       CAST(list_sum(bin_features) AS INTEGER) AS lit
+FROM b"""
+
+_VOCABULARY = f"""
+  SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, CAST(label AS VARCHAR)) - 1 AS INTEGER)
+           AS label_index,
+         label, count(*)::BIGINT AS n
+  FROM ({CLEAN_BOTH}) WHERE split = 'train' GROUP BY label"""
+
+LABEL_VOCABULARY_SQL = _VOCABULARY
+
+INDEX_LABELS_SQL = f"""
+WITH vocab AS ({_VOCABULARY})
+SELECT t.image_id, t.label, v.label_index
+FROM {current('digit_test')} t JOIN vocab v ON t.label = v.label
+WHERE {PIXELS_USABLE}"""
+
+DECODE_LABELS_SQL = f"""
+WITH vocab AS ({_VOCABULARY})
+SELECT t.image_id, v.label_index, v.label AS decoded_label
+FROM ({CLEAN_BOTH}) t JOIN vocab v ON t.label = v.label
+WHERE t.split = 'test'"""

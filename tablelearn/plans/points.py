@@ -113,3 +113,34 @@ def point_kmeans_job(spark: SparkSession, folder: str) -> DataFrame:
     )
     km.centres_table(spark, fit).write.mode("overwrite").parquet(f"{out}/centres")
     return spark.read.parquet(f"{out}/centres").orderBy("cluster_id")
+
+
+# -- reference SQL (DuckDB dialect), read by tests ---------------------------------------
+
+_TAGGED = r"""
+WITH s AS (
+  SELECT line_id, line,
+         regexp_replace(line, '^\s+|\s+$', '', 'g') AS trimmed
+  FROM point_lines),
+t AS (
+  SELECT *, list_transform(string_split(regexp_replace(trimmed, ',+$', ''), ','),
+                           lambda tok: regexp_replace(tok, '^\s+|\s+$', '', 'g')) AS tokens
+  FROM s),
+tagged AS (
+  SELECT line_id, line, tokens,
+         CASE WHEN trimmed = '' THEN 'blank'
+              WHEN len(tokens) <> 2 THEN 'width'
+              WHEN NOT (regexp_full_match(tokens[1], '[+-]?[0-9]+(\.[0-9]+)?')
+                        AND regexp_full_match(tokens[2], '[+-]?[0-9]+(\.[0-9]+)?'))
+                THEN 'bad_token'
+         END AS reason
+  FROM t)"""
+
+POINT_PARSE_SQL = _TAGGED + """
+SELECT line_id, CAST(tokens[1] AS DOUBLE) AS x, CAST(tokens[2] AS DOUBLE) AS y
+FROM tagged WHERE reason IS NULL"""
+
+POINT_REJECTS_SQL = _TAGGED + """
+SELECT line_id, line, reason FROM tagged WHERE reason IS NOT NULL"""
+
+POINT_PREVIEW_SQL = POINT_PARSE_SQL + " ORDER BY line_id LIMIT 5"

@@ -81,3 +81,25 @@ def survival_aft_job(spark: SparkSession, folder: str) -> DataFrame:
         sv.quantile(pred, fit, 0.6).alias("q60"),
     ).write.mode("overwrite").parquet(f"{out}/scores")
     return spark.read.parquet(f"{out}/scores")
+
+
+# -- reference SQL (DuckDB dialect), read by tests ---------------------------------------
+
+_REASONED = """
+WITH d AS (SELECT DISTINCT ON (record_id) * FROM survival_records),
+r AS (
+  SELECT *,
+    CASE WHEN duration IS NULL THEN 'duration_missing'
+         WHEN NOT (duration > 0) THEN 'duration_not_positive'
+         WHEN censor IS NULL OR censor NOT IN (0.0, 1.0) THEN 'censor_invalid'
+         WHEN features IS NULL OR len(features) <> 2
+              OR features[1] IS NULL OR features[2] IS NULL THEN 'features_invalid'
+    END AS reason
+  FROM d)"""
+
+SURVIVAL_TABLE_SQL = _REASONED + """
+SELECT record_id, duration, censor, features[1] AS x1, features[2] AS x2
+FROM r WHERE reason IS NULL"""
+
+SURVIVAL_REJECTS_SQL = _REASONED + """
+SELECT record_id, reason FROM r WHERE reason IS NOT NULL"""

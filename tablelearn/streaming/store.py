@@ -33,10 +33,16 @@ def bucket_of(key: str, buckets: int) -> F.Column:
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
+    """True when the store at ``path`` holds at least one bucket folder."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")))
+    if not fs.exists(hpath):
+        return False
+    return any(
+        status.isDirectory() and status.getPath().getName().startswith(f"{BUCKET}=")
+        for status in fs.listStatus(hpath)
+    )
 
 
 def upsert_latest(

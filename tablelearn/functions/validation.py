@@ -34,27 +34,36 @@ def pixels_missing(pixels: Column) -> Column:
 
 
 def pixels_out_of_range(pixels: Column) -> Column:
-    return F.exists(pixels, lambda p: (p < PIXEL_MIN) | (p > PIXEL_MAX))
+    """True when a non-null pixel lies outside 0-255 (array_min/array_max skip nulls)."""
+    return (F.array_min(pixels) < PIXEL_MIN) | (F.array_max(pixels) > PIXEL_MAX)
+
+
+def pixel_problem(pixels: Column) -> Column:
+    """'pixel_missing', 'pixel_out_of_range' or null when every pixel is usable."""
+    return F.when(pixels_missing(pixels), F.lit("pixel_missing")).when(
+        pixels_out_of_range(pixels), F.lit("pixel_out_of_range")
+    )
 
 
 def pixels_usable(pixels: Column) -> Column:
     """True when every pixel is non-null and within 0-255 (whatever the label)."""
-    return F.forall(
-        pixels, lambda p: p.isNotNull() & (p >= PIXEL_MIN) & (p <= PIXEL_MAX)
-    )
+    return ~pixels_missing(pixels) & ~pixels_out_of_range(pixels)
 
 
 def label_is_digit(label: Column) -> Column:
     return label.isNotNull() & label.between(0, 9)
 
 
-def image_verdict(label: Column, pixels: Column) -> Column:
-    """The first rule the scan breaks, or ``valid``."""
+def verdict_from(label: Column, problem: Column) -> Column:
+    """The verdict given the label and a precomputed ``pixel_problem``."""
     return (
         F.when(label.isNull(), F.lit("label_missing"))
         .when(label == -1, F.lit("label_unreadable"))
         .when(~label.between(0, 9), F.lit("label_out_of_range"))
-        .when(pixels_missing(pixels), F.lit("pixel_missing"))
-        .when(pixels_out_of_range(pixels), F.lit("pixel_out_of_range"))
-        .otherwise(F.lit(VALID))
+        .otherwise(F.coalesce(problem, F.lit(VALID)))
     )
+
+
+def image_verdict(label: Column, pixels: Column) -> Column:
+    """The first rule the scan breaks, or ``valid``."""
+    return verdict_from(label, pixel_problem(pixels))

@@ -11,7 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablelearn.functions.hashing import unit_hash
-from tablelearn.functions.validation import VALID, image_verdict, pixels_usable
+from tablelearn.functions.validation import (
+    VALID,
+    image_verdict,
+    pixel_problem,
+    pixels_usable,
+    verdict_from,
+)
 from tablelearn.operators.versions import current_versions
 
 SPLIT_KEY = ["split", "image_id"]
@@ -26,6 +32,26 @@ def current_images(df: DataFrame) -> DataFrame:
     return current_versions(df, _keys(df), "ingested_at")
 
 
+def image_status(df: DataFrame) -> DataFrame:
+    """Metadata of each row with its ``verdict`` and ``usable`` (pixels all valid), no pixels.
+
+    Both flags depend on the row alone, so they are computed in the scan's own task and the
+    later version shuffle moves a few metadata columns instead of the whole image.
+    """
+    meta = [c for c in df.columns if c != "pixels"]
+    checked = df.select(*meta, pixel_problem(F.col("pixels")).alias("_problem"))
+    return checked.select(
+        *meta,
+        verdict_from(F.col("label"), F.col("_problem")).alias("verdict"),
+        F.col("_problem").isNull().alias("usable"),
+    )
+
+
+def current_status(df: DataFrame) -> DataFrame:
+    """Current version of every image as metadata + verdict + usable (no pixels)."""
+    return current_versions(image_status(df), _keys(df), "ingested_at")
+
+
 def with_verdict(df: DataFrame) -> DataFrame:
     """Add ``verdict``: the first validation rule the row breaks, or 'valid'."""
     return df.withColumn("verdict", image_verdict(F.col("label"), F.col("pixels")))
@@ -52,9 +78,9 @@ def quarantine(current: DataFrame) -> DataFrame:
 
 
 def validation_counts(current: DataFrame) -> DataFrame:
-    """Number of current images per split and verdict."""
+    """Number of current images per split and verdict (from ``current_status`` rows)."""
     return (
-        with_verdict(current)
+        current
         .groupBy("split", "verdict")
         .agg(F.count(F.lit(1)).alias("images"))
     )

@@ -23,7 +23,7 @@ from tablelearn.operators import evaluate as ev
 from tablelearn.operators import images as img
 from tablelearn.operators.sampling import sample_split
 from tablelearn.operators.tables import sql_stage as run_sql_stage
-from tablelearn.plans.images import SAMPLE_FRACTION, PreparedImages, prepare_images
+from tablelearn.plans.images import SAMPLE_FRACTION, PreparedImages, clean_status, prepare_images
 from tablelearn.session import fixed_folder, run_folder
 from tablelearn.sources.folder import table_path
 from tablelearn.sources.images import read_images
@@ -306,7 +306,7 @@ SQL_STAGE_STATEMENT = (
 
 def sql_stage(spark: SparkSession, folder: str, statement: str = SQL_STAGE_STATEMENT) -> DataFrame:
     """Run ``statement`` over the stand-in-scored clean test scans bound as ``__THIS__``."""
-    test = img.clean(img.current_images(read_images(spark, table_path(folder, "digit_test"))))
+    test = clean_status(spark, folder, "test")
     scored = test.select(
         "image_id", "label", stand_in_prediction(F.col("label"), F.col("image_id")).alias(
             "predicted_label"

@@ -17,16 +17,12 @@ from pyspark.sql import functions as F
 
 from tablelearn.functions.predictions import stand_in_prediction
 from tablelearn.operators import evaluate as ev
-from tablelearn.operators import images as img
-from tablelearn.plans.images import scorable_test
-from tablelearn.sources.folder import table_path
-from tablelearn.sources.images import read_images
+from tablelearn.plans.images import clean_status, scorable_test
 
 
 def training_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct labels of clean training images (one row per class)."""
-    train = read_images(spark, table_path(folder, "digit_train"))
-    return img.clean(img.current_images(train)).select("label").distinct()
+    return clean_status(spark, folder, "train").select("label").distinct()
 
 
 def evaluated_rows(spark: SparkSession, folder: str) -> DataFrame:

@@ -70,14 +70,26 @@ def clean_images(spark: SparkSession, folder: str) -> DataFrame:
     return prepare_images(spark, folder, run_folder(spark, "clean_images")).clean
 
 
+def current_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Current version of every image of both deliveries: metadata, verdict, usable."""
+    return img.current_status(deliveries(spark, folder))
+
+
 def image_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Every current scan that fails validation, with the first reason (written table)."""
-    return prepare_images(spark, folder, run_folder(spark, "image_quarantine")).quarantine
+    """Every current scan that fails validation, with the first reason (written table).
+
+    Verdicts are computed before the version shuffle, so no pixels cross the network.
+    """
+    out = run_folder(spark, "image_quarantine")
+    current_status(spark, folder).where(F.col("verdict") != VALID).select(
+        "split", "image_id", "ingested_at", F.col("verdict").alias("reason"), "source_uri"
+    ).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
 
 
 def image_validation_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Current images per split and verdict."""
-    return img.validation_counts(img.current_images(deliveries(spark, folder))).select(
+    return img.validation_counts(current_status(spark, folder)).select(
         "split", "verdict", F.col("images").cast("bigint")
     )
 
@@ -110,15 +122,23 @@ def current_clean(spark: SparkSession, folder: str) -> DataFrame:
     return img.clean(img.current_images(deliveries(spark, folder)))
 
 
+def clean_status(spark: SparkSession, folder: str, split: str | None = None) -> DataFrame:
+    """Clean current images without their pixels (metadata only), optionally one split."""
+    if split is None:
+        source = deliveries(spark, folder)
+    else:
+        source = read_images(spark, table_path(folder, f"digit_{split}"), split)
+    return img.current_status(source).where(F.col("verdict") == VALID)
+
+
 def sample_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The repeatable 20% key samples of clean training and test images: (split, image_id)."""
-    return sample_split(current_clean(spark, folder), SAMPLE_FRACTION).select("split", "image_id")
+    return sample_split(clean_status(spark, folder), SAMPLE_FRACTION).select("split", "image_id")
 
 
 def bernoulli_sample(spark: SparkSession, folder: str, fraction: float = 0.2, seed: int = 7) -> DataFrame:
     """Seeded Bernoulli sample of clean training images, persisted for later actions."""
-    train = read_images(spark, table_path(folder, "digit_train"))
-    clean = img.clean(img.current_images(train)).select("image_id", "label")
+    clean = clean_status(spark, folder, "train").select("image_id", "label")
     return seeded_sample(
         spark, clean, fraction, seed, run_folder(spark, "bernoulli_sample"), ["image_id"]
     )
@@ -132,8 +152,7 @@ def feature_columns_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def image_preview(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
     """The ``n`` clean training images with the smallest image_id, ordered by image_id."""
-    train = read_images(spark, table_path(folder, "digit_train"))
-    clean = img.clean(img.current_images(train))
+    clean = clean_status(spark, folder, "train")
     return preview(
         clean.select("image_id", "label", "writer_id", "captured_at", "source_uri"), n,
         ["image_id"],
@@ -158,14 +177,13 @@ def binarize_features(spark: SparkSession, folder: str, threshold: float = 127.5
 
 def training_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
     """Vocabulary of clean training labels: (label_index, label, n)."""
-    train = read_images(spark, table_path(folder, "digit_train"))
-    return label_vocabulary(img.clean(img.current_images(train)))
+    return label_vocabulary(clean_status(spark, folder, "train"))
 
 
 def scorable_test(spark: SparkSession, folder: str) -> DataFrame:
-    """Current test versions whose pixels are all usable, any label."""
-    test = read_images(spark, table_path(folder, "digit_test"))
-    return img.scorable(img.current_images(test))
+    """Current test versions whose pixels are all usable, any label (metadata only)."""
+    test = read_images(spark, table_path(folder, "digit_test"), "test")
+    return img.current_status(test).where(F.col("usable"))
 
 
 def index_test_labels(spark: SparkSession, folder: str) -> DataFrame:
@@ -179,8 +197,7 @@ def index_test_labels(spark: SparkSession, folder: str) -> DataFrame:
 def decode_test_labels(spark: SparkSession, folder: str) -> DataFrame:
     """(image_id, label_index, decoded_label): index then decode each clean test label."""
     vocab = training_vocabulary(spark, folder)
-    test = read_images(spark, table_path(folder, "digit_test"))
-    clean = img.clean(img.current_images(test)).select("image_id", "label")
+    clean = clean_status(spark, folder, "test").select("image_id", "label")
     indexed = index_labels(clean, vocab)
     return decode_labels(indexed, vocab).select("image_id", "label_index", "decoded_label")
 

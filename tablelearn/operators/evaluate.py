@@ -81,6 +81,38 @@ def evaluation_counts(
     )
 
 
+def evaluation_totals(
+    evaluated: DataFrame, scored: DataFrame, label: str = "label",
+    predicted: str = "predicted_label",
+) -> DataFrame:
+    """The ``evaluation_counts`` row from the offered rows and the scored rows, without a join.
+
+    ``scored`` must be the subset of ``evaluated`` that the model scored (for example the
+    output of ``classify.score``, which drops unseen labels).
+    """
+    offered = evaluated.select(
+        F.lit(1).alias("_offered"), F.lit(0).alias("_scored"), F.lit(0).alias("_correct")
+    )
+    kept = scored.select(
+        F.lit(0).alias("_offered"),
+        F.lit(1).alias("_scored"),
+        (F.col(label) == F.col(predicted)).cast("int").alias("_correct"),
+    )
+    totals = offered.unionByName(kept).agg(
+        F.coalesce(F.sum("_offered"), F.lit(0)).alias("evaluated"),
+        F.coalesce(F.sum("_scored"), F.lit(0)).alias("scored"),
+        F.coalesce(F.sum("_correct"), F.lit(0)).alias("correct"),
+    )
+    return totals.select(
+        F.col("evaluated").cast("bigint"),
+        (F.col("evaluated") - F.col("scored")).cast("bigint").alias("skipped"),
+        F.col("scored").cast("bigint"),
+        F.col("correct").cast("bigint"),
+        percent(F.col("correct"), F.col("scored")).alias("accuracy_scored"),
+        percent(F.col("correct"), F.col("evaluated")).alias("accuracy_input"),
+    )
+
+
 def accuracy_input(report: DataFrame) -> DataFrame:
     """evaluated, correct, accuracy_input from an ``evaluation_counts`` row."""
     return report.select(

@@ -168,13 +168,8 @@ def digit_job(spark: SparkSession, folder: str, name: str) -> JobReport:
         run.test.select(F.lit("test").alias("split"))
     ).groupBy("split").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
     counts.write.mode("overwrite").parquet(f"{out}/counts")
-    evaluated = run.test.select("image_id").join(
-        run.scored.select("image_id", "label", "predicted_label", F.lit(True).alias("is_scored")),
-        on="image_id", how="left",
-    )
-    ev.evaluation_counts(evaluated, F.coalesce(F.col("is_scored"), F.lit(False))).write.mode(
-        "overwrite"
-    ).parquet(f"{out}/accuracy")
+    # skipped rows are the test rows the indexer dropped: two one-row aggregates, no join
+    ev.evaluation_totals(run.test, run.scored).write.mode("overwrite").parquet(f"{out}/accuracy")
     ev.confusion_matrix(run.scored, with_totals=True).write.mode("overwrite").parquet(
         f"{out}/confusion"
     )
@@ -217,14 +212,12 @@ def model_comparison(spark: SparkSession, folder: str) -> DataFrame:
         clf.score(model, test).write.mode("overwrite").parquet(f"{out}/scored_{name}")
         scored = spark.read.parquet(f"{out}/scored_{name}")
         n_train = train.count()
+        totals = ev.evaluation_totals(test, scored)
         frames.append(
-            scored.agg(
-                F.count_if(F.col("label") == F.col("predicted_label")).cast("bigint").alias("correct")
-            ).crossJoin(test.agg(F.count(F.lit(1)).cast("bigint").alias("test_rows")))
-            .select(
+            totals.select(
                 F.lit(name).alias("model"), F.lit(n_train).cast("bigint").alias("train_rows"),
-                "test_rows", "correct",
-                ev.percent(F.col("correct"), F.col("test_rows")).alias("accuracy"),
+                F.col("evaluated").alias("test_rows"), "correct",
+                F.col("accuracy_input").alias("accuracy"),
             )
         )
     result = frames[0]

@@ -56,6 +56,22 @@ def accuracy_scored(
     )
 
 
+def accuracy_by(
+    scored: DataFrame, group: str, label: str = "label", predicted: str = "predicted_label"
+) -> DataFrame:
+    """Per value of ``group``: scored, correct and accuracy (one partial-then-final aggregation)."""
+    agg = scored.groupBy(group).agg(
+        F.count(F.lit(1)).alias("scored"),
+        F.count_if(F.col(label) == F.col(predicted)).alias("correct"),
+    )
+    return agg.select(
+        F.col(group),
+        F.col("scored").cast("bigint"),
+        F.col("correct").cast("bigint"),
+        percent(F.col("correct"), F.col("scored")).alias("accuracy"),
+    )
+
+
 def evaluation_counts(
     evaluated: DataFrame, is_scored: Column, label: str = "label",
     predicted: str = "predicted_label",

@@ -31,12 +31,13 @@ def evaluated_rows(spark: SparkSession, folder: str) -> DataFrame:
     The class list is joined by label; Spark broadcasts it when its measured size allows.
     """
     known = training_labels(spark, folder).withColumn("is_scored", F.lit(True))
-    test = scorable_test(spark, folder).select("image_id", "label")
+    test = scorable_test(spark, folder).select("image_id", "label", "writer_id")
     joined = test.join(known, on="label", how="left")
     is_scored = F.coalesce(F.col("is_scored"), F.lit(False))
     return joined.select(
         "image_id",
         "label",
+        "writer_id",
         is_scored.alias("is_scored"),
         F.when(is_scored, stand_in_prediction(F.col("label"), F.col("image_id"))).alias(
             "predicted_label"
@@ -78,6 +79,16 @@ def confusion_long(spark: SparkSession, folder: str) -> DataFrame:
     return ev.confusion_long(scored_rows(spark, folder))
 
 
+def writer_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out accuracy per writer (null writer as its own group): scored, correct, accuracy.
+
+    Shows whether errors concentrate on some writers.  The grouping aggregates partially in
+    each task, so a writer who wrote a large share of the scans adds no skew to the shuffle.
+    """
+    scored = evaluated_rows(spark, folder).where("is_scored")
+    return ev.accuracy_by(scored, "writer_id")
+
+
 # -- reference SQL (DuckDB dialect), read by tests ---------------------------------------
 
 from tablelearn.plans.sql_common import (  # noqa: E402
@@ -90,10 +101,11 @@ from tablelearn.plans.sql_common import (  # noqa: E402
 _SCORED = f"""
 known AS (SELECT DISTINCT label FROM ({CLEAN_BOTH}) WHERE split = 'train'),
 evaluated AS (
-  SELECT image_id, label, label IN (SELECT label FROM known) AS is_scored
+  SELECT image_id, label, writer_id, label IN (SELECT label FROM known) AS is_scored
   FROM {current('digit_test')} WHERE {PIXELS_USABLE}),
 scored AS (
-  SELECT image_id, label, {STAND_IN} AS predicted_label FROM evaluated WHERE is_scored)"""
+  SELECT image_id, label, writer_id, {STAND_IN} AS predicted_label
+  FROM evaluated WHERE is_scored)"""
 
 LABEL_PAIRS_SQL = f"WITH {_SCORED} SELECT image_id, label, predicted_label FROM scored"
 
@@ -131,6 +143,12 @@ CONFUSION_LONG_SQL = f"""WITH {_SCORED}
 SELECT label, predicted_label, count(*)::BIGINT AS n FROM scored
 GROUP BY label, predicted_label"""
 
+WRITER_ACCURACY_SQL = f"""WITH {_SCORED}
+SELECT writer_id, count(*)::BIGINT AS scored,
+       count(*) FILTER (WHERE predicted_label = label)::BIGINT AS correct,
+       100.0 * count(*) FILTER (WHERE predicted_label = label) / count(*) AS accuracy
+FROM scored GROUP BY writer_id"""
+
 CONFUSION_MATRIX_SQL = f"""WITH {_SCORED}
 SELECT label, {", ".join(f"count(*) FILTER (WHERE predicted_label = {d})::BIGINT AS pred_{d}" for d in range(10))}
 FROM scored GROUP BY label ORDER BY label"""

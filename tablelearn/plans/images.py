@@ -100,6 +100,19 @@ def image_versions(spark: SparkSession, folder: str) -> DataFrame:
     return version_report(train.select("image_id", "ingested_at", "label"))
 
 
+def relabel_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Label corrections among re-delivered training images.
+
+    One row per (first_label, current_label) pair of images whose label changed between the
+    earliest and the latest version, with the number of such images.  Shows which digits
+    operators confuse when typing labels.
+    """
+    report = image_versions(spark, folder).where(F.col("relabelled"))
+    return report.groupBy("first_label", "current_label").agg(
+        F.count(F.lit(1)).cast("bigint").alias("images")
+    )
+
+
 def image_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows, versions, images, clean and sampled images per delivery."""
     return img.row_counts(deliveries(spark, folder), SAMPLE_FRACTION)
@@ -251,6 +264,12 @@ SELECT image_id, versions, copies, first_label, current_label,
        first_label IS DISTINCT FROM current_label AS relabelled
 FROM g WHERE copies > 1"""
 
+RELABEL_PAIRS_SQL = f"""
+WITH report AS ({IMAGE_VERSIONS_SQL})
+SELECT first_label, current_label, count(*)::BIGINT AS images
+FROM report WHERE relabelled
+GROUP BY first_label, current_label"""
+
 IMAGE_ROW_COUNTS_SQL = f"""
 WITH raw AS (
   SELECT 'train' AS split, image_id, ingested_at FROM digit_train

@@ -29,6 +29,8 @@ CASES = [
     ("evaluation_report", evaluation.evaluation_report, evaluation.EVALUATION_REPORT_SQL, False),
     ("confusion_long", evaluation.confusion_long, evaluation.CONFUSION_LONG_SQL, False),
     ("confusion_matrix", evaluation.confusion_matrix, evaluation.CONFUSION_MATRIX_SQL, True),
+    ("writer_accuracy", evaluation.writer_accuracy, evaluation.WRITER_ACCURACY_SQL, False),
+    ("relabel_pairs", images.relabel_pairs, images.RELABEL_PAIRS_SQL, False),
     ("point_parse", points.point_parse, points.POINT_PARSE_SQL, False),
     ("point_rejects", points.point_rejects, points.POINT_REJECTS_SQL, False),
     ("point_preview", points.point_preview, points.POINT_PREVIEW_SQL, True),

@@ -59,14 +59,19 @@ class WorkflowRun:
 
 def run_workflow(
     spark: SparkSession, folder: str, name: str, spec: clf.ClassifierSpec | None = None,
-    sampled: bool | None = None, out: str | None = None,
+    sampled: bool | None = None, out: str | None = None, clean_all: bool = False,
 ) -> WorkflowRun:
-    """Clean, fit workflow ``name`` and score its test rows; scored rows are written."""
+    """Clean, fit workflow ``name`` and score its test rows; scored rows are written.
+
+    Sampled workflows clean only the sampled images unless ``clean_all`` asks for the full
+    clean and quarantine tables (which jobs that report on every image need).
+    """
     default_spec, default_sampled = WORKFLOWS[name]
     spec = spec or default_spec
     sampled = default_sampled if sampled is None else sampled
     out = out or run_folder(spark, f"workflow_{name}")
-    prepared = prepare_images(spark, folder, out)
+    key_fraction = SAMPLE_FRACTION if sampled and not clean_all else None
+    prepared = prepare_images(spark, folder, out, key_fraction)
     train, test = train_test(prepared, sampled)
     model = clf.fit_workflow(train, spec)
     clf.score(model, test).write.mode("overwrite").parquet(f"{out}/scored")
@@ -162,7 +167,7 @@ class JobReport:
 
 def digit_job(spark: SparkSession, folder: str, name: str) -> JobReport:
     """Clean, quarantine, fit, score and report one digit workflow; reports are written."""
-    run = run_workflow(spark, folder, name)
+    run = run_workflow(spark, folder, name, clean_all=True)
     out = run.folder
     counts = run.train.select(F.lit("train").alias("split")).unionByName(
         run.test.select(F.lit("test").alias("split"))

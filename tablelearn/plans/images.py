@@ -45,14 +45,24 @@ class PreparedImages:
     folder: str
 
 
-def prepare_images(spark: SparkSession, folder: str, out: str) -> PreparedImages:
+def prepare_images(
+    spark: SparkSession, folder: str, out: str, key_fraction: float | None = None
+) -> PreparedImages:
     """Deduplicate, keep current versions, validate, and write clean and quarantine tables.
 
     One shuffle reduces the deliveries to current versions; the result is written once,
     partitioned by verdict, so the clean table is a partition-pruned read and the quarantine
     table is written from the small invalid partitions without touching the pixels.
+
+    ``key_fraction`` keeps only images in the repeatable key sample of that fraction.  The
+    sample depends on (split, image_id) alone, so every version of an image is kept or
+    dropped together and filtering the raw rows first gives exactly the sampled subset of
+    the full result, with a proportionally smaller shuffle.
     """
-    current = img.with_verdict(img.current_images(deliveries(spark, folder)))
+    raw = deliveries(spark, folder)
+    if key_fraction is not None:
+        raw = sample_split(raw, key_fraction)
+    current = img.with_verdict(img.current_images(raw))
     current.write.mode("overwrite").partitionBy("verdict").parquet(f"{out}/current")
     stored = spark.read.parquet(f"{out}/current")
     stored.where(F.col("verdict") != VALID).select(

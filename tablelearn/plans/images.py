@@ -145,13 +145,24 @@ def current_clean(spark: SparkSession, folder: str) -> DataFrame:
     return img.clean(img.current_images(deliveries(spark, folder)))
 
 
-def clean_status(spark: SparkSession, folder: str, split: str | None = None) -> DataFrame:
-    """Clean current images without their pixels (metadata only), optionally one split."""
+STATUS_COLUMNS = ("split", "image_id", "ingested_at", "label", "pixels")
+
+
+def clean_status(
+    spark: SparkSession, folder: str, split: str | None = None,
+    columns: tuple[str, ...] = STATUS_COLUMNS,
+) -> DataFrame:
+    """Clean current images without their pixels, optionally one split.
+
+    Only ``columns`` enter the version shuffle (the pixels are reduced to the verdict before
+    it), so long metadata such as ``source_uri`` travels only when a caller asks for it.
+    """
     if split is None:
         source = deliveries(spark, folder)
     else:
         source = read_images(spark, table_path(folder, f"digit_{split}"), split)
-    return img.current_status(source).where(F.col("verdict") == VALID)
+    keep = [c for c in source.columns if c in set(columns) | {"pixels", "label", "split"}]
+    return img.current_status(source.select(*keep)).where(F.col("verdict") == VALID)
 
 
 def sample_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -175,7 +186,9 @@ def feature_columns_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def image_preview(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
     """The ``n`` clean training images with the smallest image_id, ordered by image_id."""
-    clean = clean_status(spark, folder, "train")
+    clean = clean_status(
+        spark, folder, "train", STATUS_COLUMNS + ("writer_id", "captured_at", "source_uri")
+    )
     return preview(
         clean.select("image_id", "label", "writer_id", "captured_at", "source_uri"), n,
         ["image_id"],
@@ -205,7 +218,7 @@ def training_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
 
 def scorable_test(spark: SparkSession, folder: str) -> DataFrame:
     """Current test versions whose pixels are all usable, any label (metadata only)."""
-    test = read_images(spark, table_path(folder, "digit_test"), "test")
+    test = read_images(spark, table_path(folder, "digit_test"), "test").drop("source_uri")
     return img.current_status(test).where(F.col("usable"))
 
 

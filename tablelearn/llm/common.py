@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.window import Window
 
 from tablelearn.session import checkpoint_root
@@ -17,6 +19,15 @@ def settled(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once per row.
+
+    An expression that ``use`` puts inside a lambda would otherwise be computed again for every
+    element of the array that the lambda runs over.
+    """
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def free_names(df: DataFrame, *wanted: str) -> list[str]:
     """Working column names that no column of ``df`` has, whatever its case."""
     taken = {c.lower() for c in df.columns}

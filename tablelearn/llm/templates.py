@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from tablelearn.llm.common import free_names, settled
+from tablelearn.llm.common import free_names, let, settled
 
 #: Units of measure that may follow a number.
 UNITS = (
@@ -43,9 +43,12 @@ def template_of(plain: Column) -> Column:
 
 
 def _window_hashes(words: Column, width: int) -> Column:
-    last = F.size(words) - width + 1
-    hashes = F.transform(F.sequence(F.lit(1), last), lambda i: F.xxhash64(F.slice(words, i, width)))
-    return F.when(last >= 1, hashes)
+    def hashes(words: Column) -> Column:
+        last = F.size(words) - width + 1
+        every = F.transform(F.sequence(F.lit(1), last), lambda i: F.xxhash64(F.slice(words, i, width)))
+        return F.when(last >= 1, every)
+
+    return let(words, hashes)
 
 
 def benchmark_windows(items: DataFrame, item_id: str, text: str, width: int) -> DataFrame:

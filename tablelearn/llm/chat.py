@@ -39,25 +39,28 @@ def _reply_links(nodes: DataFrame) -> tuple[list[DataFrame], DataFrame]:
     """
     spans, before = [], -1
     links = settled(nodes.select("tree", "node", F.col("parent").alias("up"), "score", F.lit(1).alias("length")))
+    ended = links.where("up is null")
     while True:
-        open_links = links.where("up is not null")
-        left = open_links.count()
+        links = links.where("up is not null")
+        left = links.count()
         if left in (0, before):
-            return spans, links.where("up is null")
+            return spans, ended
         before = left
-        spans.append(open_links.select("tree", "node", "up"))
-        above = links.select(
+        spans.append(links.select("tree", "node", "up"))
+        above = links.union(ended).select(
             "tree", F.col("node").alias("up"), F.col("up").alias("next"), F.col("score").alias("more"), F.col("length").alias("longer")
         )
+        # only messages that have not reached the root yet are joined again
         links = settled(
-            links.join(above, ["tree", "up"], "left").select(
+            links.join(above, ["tree", "up"]).select(
                 "tree",
                 "node",
                 F.col("next").alias("up"),
-                (F.col("score") + F.coalesce("more", F.lit(0.0))).alias("score"),
-                (F.col("length") + F.coalesce("longer", F.lit(0))).alias("length"),
+                (F.col("score") + F.col("more")).alias("score"),
+                (F.col("length") + F.col("longer")).alias("length"),
             )
         )
+        ended = ended.union(links.where("up is null"))
 
 
 def format_replies(messages: DataFrame, keep: int = 1, speaker: str = "assistant") -> DataFrame:
@@ -98,7 +101,8 @@ def format_replies(messages: DataFrame, keep: int = 1, speaker: str = "assistant
         .where(F.col("place") <= keep)
     )
     paths = leaves.select("tree", "leaf", "place", "score", F.col("leaf").alias("node"), F.lit(0).alias("back"))
-    for power, links in enumerate(spans):
+    # every distance is one sum of different powers of two; the rare long ones come first
+    for power, links in reversed(list(enumerate(spans))):
         further = paths.join(links, ["tree", "node"]).select(
             "tree", "leaf", "place", "score", F.col("up").alias("node"), (F.col("back") + 2**power).alias("back")
         )

@@ -49,13 +49,11 @@ def labelled_sample(df: DataFrame, text: str, label: str, per_label: int) -> Dat
         "text is not null and label is not null"
     )
     rows = rows.withColumn("key", F.xxhash64("text"))
-    order = Window.partitionBy("label").orderBy("key")
-    chosen = (
-        rows.select("label", "key")
-        .distinct()
-        .withColumn("place", F.row_number().over(order))
-        .where(F.col("place") <= per_label)
-        .drop("place")
-    )
+    chosen = rows.select("label", "key").distinct().withColumn("part", F.pmod("key", F.lit(256)))
+    # the smallest of each part first, so that a label with most of the rows is many tasks' work
+    for group in (["label", "part"], ["label"]):
+        order = Window.partitionBy(*group).orderBy("key")
+        chosen = chosen.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_label)
+    chosen = chosen.select("label", "key")
     # at most per_label rows for each label, so a copy on every executor is safe
     return rows.join(F.broadcast(chosen), ["label", "key"]).dropDuplicates(["label", "key"])

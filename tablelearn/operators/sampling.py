@@ -6,9 +6,8 @@ repartition, a retry or a re-read, a larger fraction keeps a superset, and the f
 plain column predicate that Spark evaluates inside whole-stage code generation with no
 shuffle.
 
-``bernoulli_sample`` is for callers without a stable key: Spark's seeded per-partition
-sampler, materialized once under the checkpoint folder so every later action (and a lost
-executor's recomputation) sees the same rows.
+``bernoulli_sample`` is for callers without a stable key: it draws from a hash of the seed and
+the whole row, and writes the sample once.
 """
 
 from __future__ import annotations
@@ -36,26 +35,15 @@ def sample_split(df: DataFrame, fraction: float, key: str = "image_id") -> DataF
 
 
 def bernoulli_sample(
-    spark: SparkSession,
-    df: DataFrame,
-    fraction: float,
-    seed: int,
-    folder: str,
-    order_within: list[str] | None = None,
+    spark: SparkSession, df: DataFrame, fraction: float, seed: int, folder: str
 ) -> DataFrame:
-    """Seeded Bernoulli sample written to ``folder`` and read back, so it never changes.
+    """Seeded Bernoulli sample written to ``folder`` and read back.
 
-    Spark's sampler draws per partition in row order.  Rows that come out of a shuffle arrive
-    in no fixed order, so ``order_within`` (any columns that order rows within a partition,
-    not necessarily a key) is sorted on first; the partitions themselves are fixed by the
-    stored input and the session's settings.  The write then pins the outcome of this run for
-    every later action, including recomputation after a lost executor.
+    Each row's draw is a hash of the seed and its values, so the same rows stay under any
+    partitioning and in later runs.  Rows that are equal in every column share one draw.
     """
     if not 0.0 <= fraction <= 1.0:
         raise ValueError(f"fraction must lie in [0, 1], got {fraction}")
-    if order_within:
-        df = df.sortWithinPartitions(*order_within)
-    df.sample(withReplacement=False, fraction=float(fraction), seed=int(seed)).write.mode(
-        "overwrite"
-    ).parquet(folder)
+    draw = F.pmod(F.xxhash64(F.lit(int(seed)), *df.columns), F.lit(2**53)) / float(2**53)
+    df.where(draw < float(fraction)).write.mode("overwrite").parquet(folder)
     return spark.read.parquet(folder)

@@ -174,3 +174,27 @@ def log_likelihood(table: DataFrame, fit: AFTFit) -> DataFrame:
         F.count_if(F.col("censor") == 0.0).cast("bigint").alias("censored"),
         F.coalesce(F.sum(term), F.lit(0.0)).cast("double").alias("loglik"),
     )
+
+
+def aft_calibration(
+    held_out: DataFrame, fit: AFTFit, probabilities: Sequence[float] = (0.3, 0.6)
+) -> DataFrame:
+    """Share of observed held-out events below each fitted quantile, beside the expected share.
+
+    Censoring removes late events, so the share is not the probability itself.  The expected
+    share sums, over all held-out records, the cumulative hazard up to the quantile or the
+    record's own end, whichever comes first, and divides by the observed events.
+    """
+    scored = held_out.withColumn("_scale", F.exp(linear_predictor(fit)))
+    levels = F.explode(F.array(*[F.lit(float(p)) for p in probabilities])).alias("probability")
+    hazard = -F.log1p(-F.col("probability"))
+    event = F.col("censor") == 1.0
+    below = event & (F.col("duration") < F.col("_scale") * F.pow(hazard, F.lit(fit.scale)))
+    reached = F.least(F.pow(F.col("duration") / F.col("_scale"), F.lit(1 / fit.scale)), hazard)
+    observed = F.count_if(event)
+    return scored.select("*", levels).groupBy("probability").agg(
+        F.count(F.lit(1)).cast("bigint").alias("held_out"),
+        observed.cast("bigint").alias("observed"),
+        F.when(observed > 0, F.count_if(below) / observed).alias("share"),
+        F.when(observed > 0, F.sum(reached) / observed).alias("expected_share"),
+    )

@@ -9,6 +9,8 @@ model is applied exactly once.
 
 from __future__ import annotations
 
+import hashlib
+
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -173,8 +175,12 @@ def digit_job(spark: SparkSession, folder: str, name: str) -> JobReport:
         run.test.select(F.lit("test").alias("split"))
     ).groupBy("split").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
     counts.write.mode("overwrite").parquet(f"{out}/counts")
-    # skipped rows are the test rows the indexer dropped: two one-row aggregates, no join
-    ev.evaluation_totals(run.test, run.scored).write.mode("overwrite").parquet(f"{out}/accuracy")
+    # every current test scan that could be scored is offered; those without a usable label
+    # are skipped and count as wrong in the second accuracy
+    offered = img.scorable(spark.read.parquet(f"{out}/current").where(F.col("split") == "test"))
+    if WORKFLOWS[name][1]:
+        offered = sample_split(offered, SAMPLE_FRACTION)
+    ev.evaluation_totals(offered, run.scored).write.mode("overwrite").parquet(f"{out}/accuracy")
     ev.confusion_matrix(run.scored, with_totals=True).write.mode("overwrite").parquet(
         f"{out}/confusion"
     )
@@ -234,8 +240,13 @@ def model_comparison(spark: SparkSession, folder: str) -> DataFrame:
 MODEL_NAME = "digit_tree_workflow"
 
 
-def saved_model_folder(spark: SparkSession) -> str:
-    return fixed_folder(spark, f"models/{MODEL_NAME}")
+def folder_key(folder: str) -> str:
+    """A short name for a data folder, to keep what is learned from each apart."""
+    return hashlib.md5(folder.rstrip("/").encode()).hexdigest()[:12]
+
+
+def saved_model_folder(spark: SparkSession, folder: str) -> str:
+    return fixed_folder(spark, f"models/{MODEL_NAME}/{folder_key(folder)}")
 
 
 def digit_model_save_load(spark: SparkSession, folder: str, verify: bool = True) -> DataFrame:
@@ -245,10 +256,10 @@ def digit_model_save_load(spark: SparkSession, folder: str, verify: bool = True)
     on every evaluated row, and a mismatch fails the job.
     """
     run = run_workflow(spark, folder, "tree")
-    path = saved_model_folder(spark)
+    path = saved_model_folder(spark, folder)
     run.model.write().overwrite().save(path)
     other = spark.newSession()
-    reloaded = PipelineModel.load(path)
+    reloaded = PipelineModel.read().session(other).load(path)
     test = other.read.parquet(f"{run.folder}/current").where(
         (F.col("verdict") == "valid") & (F.col("split") == "test")
     )
@@ -272,12 +283,11 @@ def digit_model_save_load(spark: SparkSession, folder: str, verify: bool = True)
 
 def load_saved_model(spark: SparkSession, folder: str) -> PipelineModel:
     """The saved tree workflow; fitted and saved first when no saved model exists."""
-    path = saved_model_folder(spark)
-    try:
-        return PipelineModel.load(path)
-    except Exception:
+    path = saved_model_folder(spark, folder)
+    saved = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/metadata/_SUCCESS")
+    if not saved.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(saved):
         digit_model_save_load(spark, folder, verify=False)
-        return PipelineModel.load(path)
+    return PipelineModel.load(path)
 
 
 def digit_batch_scoring(spark: SparkSession, folder: str) -> DataFrame:
@@ -288,7 +298,7 @@ def digit_batch_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """
     model = load_saved_model(spark, folder)
     test = img.scorable(img.current_images(read_images(spark, table_path(folder, "digit_test"))))
-    out = fixed_folder(spark, "predictions/digit_test")
+    out = fixed_folder(spark, f"predictions/digit_test/{folder_key(folder)}")
     clf.score_unlabeled(model, test).select("image_id", "predicted_label", "probability").write.mode(
         "overwrite"
     ).parquet(out)

@@ -8,6 +8,8 @@ the table read back, so downstream work never depends on the lineage that produc
 
 from __future__ import annotations
 
+import zlib
+
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +26,7 @@ from tablelearn.operators.tables import preview
 from tablelearn.operators.versions import current_versions, version_report
 from tablelearn.session import run_folder
 from tablelearn.sources.folder import table_path
+from tablelearn.streaming.store import read_store, upsert_latest
 from tablelearn.sources.images import read_deliveries, read_images
 
 SAMPLE_FRACTION = 0.2
@@ -128,16 +131,16 @@ def image_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     return img.row_counts(deliveries(spark, folder), SAMPLE_FRACTION)
 
 
-def image_upsert(spark: SparkSession, folder: str) -> DataFrame:
+def image_upsert(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
     """Merge training deliveries into a table keyed by image_id (latest delivery wins).
 
-    Writes the merged table and returns it read back.  The merge is a max by ingested_at,
-    so applying it to the rows in any order, in batches, or twice gives the same table.
+    ``table`` is the folder of the target, a new one by default.  Each data folder is one
+    batch of it, so merging a folder again changes nothing.
     """
     train = read_images(spark, table_path(folder, "digit_train"))
-    out = run_folder(spark, "image_upsert")
-    current_versions(train, "image_id", "ingested_at").write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    table = table or run_folder(spark, "image_upsert")
+    upsert_latest(train, zlib.crc32(folder.encode()), table)
+    return read_store(spark, table)
 
 
 def current_clean(spark: SparkSession, folder: str) -> DataFrame:
@@ -174,7 +177,7 @@ def bernoulli_sample(spark: SparkSession, folder: str, fraction: float = 0.2, se
     """Seeded Bernoulli sample of clean training images, persisted for later actions."""
     clean = clean_status(spark, folder, "train").select("image_id", "label")
     return seeded_sample(
-        spark, clean, fraction, seed, run_folder(spark, "bernoulli_sample"), ["image_id"]
+        spark, clean, fraction, seed, run_folder(spark, "bernoulli_sample")
     )
 
 

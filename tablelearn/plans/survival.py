@@ -6,6 +6,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablelearn.functions.hashing import unit_hash
 from tablelearn.operators import survival as sv
 from tablelearn.session import run_folder
 from tablelearn.sources.folder import table_path
@@ -17,7 +18,12 @@ def records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def survival_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Valid distinct records as (record_id, duration, censor, x1, x2)."""
+    """Valid distinct records as (record_id, duration, censor, x1, x2).
+
+    The others are written to a quarantine table with the reason.
+    """
+    out = run_folder(spark, "survival_table")
+    survival_rejects(spark, folder).write.parquet(f"{out}/quarantine")
     return sv.survival_table(records(spark, folder))
 
 
@@ -31,6 +37,13 @@ def fitted(spark: SparkSession, folder: str) -> tuple[DataFrame, sv.AFTFit]:
     return table, sv.aft_fit(table)
 
 
+def aft_calibration(spark: SparkSession, folder: str) -> DataFrame:
+    """Observed and expected shares of held-out events below the fitted quantiles."""
+    table = sv.survival_table(records(spark, folder))
+    held = unit_hash("aft", "record_id") >= 0.8
+    return sv.aft_calibration(table.where(held), sv.aft_fit(table.where(~held)))
+
+
 def aft_parameters(spark: SparkSession, folder: str) -> DataFrame:
     table, fit = fitted(spark, folder)
     table.unpersist()

@@ -7,11 +7,10 @@ progress in a checkpoint folder, and can be stopped and restarted at any point:
                          the clean table is the valid part of the store.
 * ``score_images``    - scores each arriving version with a fixed saved model and keeps one
                          prediction per image for its current version.
-* ``confusion_counts``- keeps per-bucket confusion counts next to the keyed store, so a later
-                         version of an image replaces its earlier contribution.
-* ``arrival_lateness`` and ``daily_accuracy`` - per capture-day counts with Spark's streaming
-                         state, exact copies removed by streaming deduplication bounded by a
-                         watermark on ``ingested_at``.
+* ``confusion_counts``- keeps the labels and predictions of current versions in a keyed store, so
+                         a later version of an image replaces its earlier contribution.
+* ``arrival_lateness`` and ``daily_accuracy`` - per capture-day counts over distinct versions,
+                         however late and in whatever order they arrive.
 
 The ``*_stream_*`` functions at the end run a job to completion over a folder of tables and
 return its final table.
@@ -23,23 +22,17 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablelearn.functions.days import utc_day
 from tablelearn.functions.predictions import stand_in_prediction
 from tablelearn.functions.validation import VALID, image_verdict, label_is_digit, pixels_usable
 from tablelearn.operators import classify as clf
-from tablelearn.session import run_folder
+from tablelearn.session import fixed_folder, run_folder
 from tablelearn.sources.folder import table_path
 from tablelearn.sources.images import pack_pixels, pixel_columns
 from tablelearn.streaming.sources import read_stream, run_to_end
-from tablelearn.streaming.store import (
-    BUCKET,
-    DEFAULT_BUCKETS,
-    batch_partition_writer,
-    read_store,
-    upsert_latest,
-)
+from tablelearn.streaming.store import BATCH, read_store, upsert_latest, write_batch
 
 LATE_AFTER = "48 hours"
-DEDUP_WATERMARK = "1 hour"
 
 
 def _images(stream: DataFrame) -> DataFrame:
@@ -47,25 +40,21 @@ def _images(stream: DataFrame) -> DataFrame:
 
 
 def ingest_images(
-    spark: SparkSession, source: str, out: str, buckets: int = DEFAULT_BUCKETS,
-    max_files_per_trigger: int | None = None,
+    spark: SparkSession, source: str, out: str, max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Stream ``source`` into ``out/store`` (current versions) and ``out/quarantine``.
 
     Returns the clean table: one row per image whose current version is valid.
     """
     stream = _images(read_stream(spark, source, max_files_per_trigger))
-    quarantine = batch_partition_writer(f"{out}/quarantine")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         tagged = batch.withColumn("verdict", image_verdict(F.col("label"), F.col("pixels")))
-        quarantine(
-            tagged.where(F.col("verdict") != VALID).select(
-                "image_id", "ingested_at", F.col("verdict").alias("reason"), "source_uri"
-            ),
-            batch_id,
+        invalid = tagged.where(F.col("verdict") != VALID).select(
+            "image_id", "ingested_at", F.col("verdict").alias("reason"), "source_uri"
         )
-        upsert_latest(tagged, batch_id, f"{out}/store", f"{out}/staging", buckets=buckets)
+        write_batch(invalid, batch_id, f"{out}/quarantine")
+        upsert_latest(tagged, batch_id, f"{out}/store")
 
     query = (
         stream.writeStream.foreachBatch(merge)
@@ -85,7 +74,7 @@ def clean_store(spark: SparkSession, out: str) -> DataFrame:
 
 def score_images(
     spark: SparkSession, source: str, model: PipelineModel, out: str,
-    buckets: int = DEFAULT_BUCKETS, max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Score each arriving version with ``model``; keep the prediction of the current version.
 
@@ -106,10 +95,7 @@ def score_images(
             "image_id", "ingested_at", F.lit(None).cast("int").alias("predicted_label"),
             F.lit(False).alias("usable"),
         )
-        upsert_latest(
-            scored.unionByName(unusable), batch_id, f"{out}/store", f"{out}/staging",
-            buckets=buckets,
-        )
+        upsert_latest(scored.unionByName(unusable), batch_id, f"{out}/store")
 
     query = (
         stream.writeStream.foreachBatch(merge)
@@ -124,16 +110,10 @@ def score_images(
 
 
 def confusion_counts(
-    spark: SparkSession, source: str, out: str, buckets: int = DEFAULT_BUCKETS,
-    max_files_per_trigger: int | None = None,
+    spark: SparkSession, source: str, out: str, max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Confusion counts of the stand-in classifier over current versions of a test stream.
-
-    Next to the keyed store of current versions, ``out/counts`` holds the counts of each
-    bucket; a batch recounts only the buckets it rewrote.  The final table sums the buckets.
-    """
+    """Confusion counts of the stand-in classifier over current versions of a test stream."""
     stream = _images(read_stream(spark, source, max_files_per_trigger))
-    store, counts = f"{out}/store", f"{out}/counts"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         counted = pixels_usable(F.col("pixels")) & label_is_digit(F.col("label"))
@@ -141,21 +121,7 @@ def confusion_counts(
             "image_id", "ingested_at", "label", counted.alias("counted"),
             stand_in_prediction(F.col("label"), F.col("image_id")).alias("predicted_label"),
         )
-        touched = upsert_latest(slim, batch_id, store, f"{out}/staging", buckets=buckets)
-        if not touched:
-            return
-        current = spark.read.parquet(store).where(F.col(BUCKET).isin(touched))
-        current.where("counted").groupBy(BUCKET, "label", "predicted_label").agg(
-            F.count(F.lit(1)).cast("bigint").alias("n")
-        ).unionByName(
-            # keep an (empty) partition for each touched bucket so stale counts are replaced
-            spark.createDataFrame([(b,) for b in touched], "bucket int").select(
-                BUCKET, F.lit(None).cast("int").alias("label"),
-                F.lit(None).cast("int").alias("predicted_label"), F.lit(0).cast("bigint").alias("n"),
-            )
-        ).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            BUCKET
-        ).parquet(counts)
+        upsert_latest(slim, batch_id, f"{out}/store")
 
     query = (
         stream.writeStream.foreachBatch(merge)
@@ -165,33 +131,43 @@ def confusion_counts(
     )
     run_to_end(query)
     return (
-        spark.read.parquet(counts)
-        .where(F.col("label").isNotNull())
+        read_store(spark, f"{out}/store")
+        .where("counted")
         .groupBy("label", "predicted_label")
-        .agg(F.sum("n").cast("bigint").alias("n"))
+        .agg(F.count(F.lit(1)).cast("bigint").alias("n"))
     )
 
 
-def _complete_to_table(agg: DataFrame, out: str) -> None:
-    """Run a streaming aggregation in complete mode, rewriting ``out/result`` each batch."""
+def _count_by_day(spark: SparkSession, versions: DataFrame, flags: list[str], out: str) -> DataFrame:
+    """Per capture day, how many distinct versions have each flag.
+
+    ``versions`` streams image_id, ingested_at, capture_day and the flags.  Copies share their
+    capture day, so a batch is compared only with earlier batches' versions of its own days;
+    what is new adds to that batch's counts.  A replayed batch repeats the same comparison.
+    """
+    key = ["capture_day", "image_id", "ingested_at"]
 
-    def write(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{out}/result")
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch.dropDuplicates(key), batch_id, f"{out}/versions", by="capture_day")
+        stored = spark.read.schema(f"{BATCH} bigint, " + layout).parquet(f"{out}/versions")
+        new = stored.where(F.col(BATCH) == batch_id)
+        days = [r[0] for r in new.select("capture_day").distinct().collect()]  # calendar days
+        old = stored.where((F.col(BATCH) < batch_id) & F.col("capture_day").isin(days))
+        counts = new.join(old, key, "left_anti").groupBy("capture_day").agg(
+            *[F.count_if(f).cast("bigint").alias(f) for f in flags]
+        )
+        write_batch(counts, batch_id, f"{out}/counts")
 
+    layout = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in versions.schema)
     query = (
-        agg.writeStream.outputMode("complete")
-        .foreachBatch(write)
+        versions.writeStream.foreachBatch(merge)
         .option("checkpointLocation", f"{out}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     run_to_end(query)
-
-
-def _distinct_versions(stream: DataFrame, watermark: str) -> DataFrame:
-    return stream.withWatermark("ingested_at", watermark).dropDuplicates(
-        ["image_id", "ingested_at"]
-    )
+    counts = spark.read.parquet(f"{out}/counts")
+    return counts.groupBy("capture_day").agg(*[F.sum(f).cast("bigint").alias(f) for f in flags])
 
 
 def is_late(after: str = LATE_AFTER) -> F.Column:
@@ -199,73 +175,68 @@ def is_late(after: str = LATE_AFTER) -> F.Column:
 
 
 def arrival_lateness(
-    spark: SparkSession, source: str, out: str, watermark: str = DEDUP_WATERMARK,
-    max_files_per_trigger: int | None = None,
+    spark: SparkSession, source: str, out: str, max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """(capture_day, on_time, late) over distinct versions of a delivery stream."""
-    stream = read_stream(spark, source, max_files_per_trigger).select(
-        "image_id", "captured_at", "ingested_at"
-    )
-    versions = _distinct_versions(stream, watermark)
-    agg = versions.groupBy(F.to_date("captured_at").alias("capture_day")).agg(
-        F.count_if(~is_late()).cast("bigint").alias("on_time"),
-        F.count_if(is_late()).cast("bigint").alias("late"),
+    versions = read_stream(spark, source, max_files_per_trigger).select(
+        "image_id", "ingested_at", utc_day(F.col("captured_at")).alias("capture_day"),
+        (~is_late()).alias("on_time"), is_late().alias("late"),
     )
-    _complete_to_table(agg, out)
-    return spark.read.parquet(f"{out}/result")
+    return _count_by_day(spark, versions, ["on_time", "late"], out)
 
 
 def daily_accuracy(
-    spark: SparkSession, source: str, out: str, watermark: str = DEDUP_WATERMARK,
-    max_files_per_trigger: int | None = None,
+    spark: SparkSession, source: str, out: str, max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """(capture_day, scored, correct, accuracy) of the stand-in classifier, late rows dropped."""
-    raw = read_stream(spark, source, max_files_per_trigger)
-    stream = _images(raw).select("image_id", "captured_at", "ingested_at", "label", "pixels")
-    versions = _distinct_versions(stream, watermark).where(~is_late())
-    scored = versions.where(pixels_usable(F.col("pixels")) & label_is_digit(F.col("label")))
+    images = _images(read_stream(spark, source, max_files_per_trigger))
+    scored = ~is_late() & pixels_usable(F.col("pixels")) & label_is_digit(F.col("label"))
     hit = stand_in_prediction(F.col("label"), F.col("image_id")) == F.col("label")
-    agg = scored.groupBy(F.to_date("captured_at").alias("capture_day")).agg(
-        F.count(F.lit(1)).cast("bigint").alias("scored"),
-        F.count_if(hit).cast("bigint").alias("correct"),
-    )
-    _complete_to_table(agg, out)
-    result = spark.read.parquet(f"{out}/result")
-    return result.select(
+    versions = images.select(
+        "image_id", "ingested_at", utc_day(F.col("captured_at")).alias("capture_day"),
+        scored.alias("scored"), (scored & hit).alias("correct"),
+    ).where("scored")
+    counts = _count_by_day(spark, versions, ["scored", "correct"], out)
+    return counts.select(
         "capture_day", "scored", "correct",
         (F.lit(100.0) * F.col("correct") / F.col("scored")).cast("double").alias("accuracy"),
     )
 
 
 # -- whole-folder runs -------------------------------------------------------------------
+# With ``job`` the progress is kept under that name, and a later run goes on from there.
+
+
+def job_folder(spark: SparkSession, name: str, job: str | None) -> str:
+    return fixed_folder(spark, f"{name}/{job}") if job else run_folder(spark, name)
 
 
-def image_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    return ingest_images(spark, table_path(folder, "digit_train"), run_folder(spark, "image_stream_ingest"))
+def image_stream_ingest(spark: SparkSession, folder: str, job: str | None = None) -> DataFrame:
+    return ingest_images(spark, table_path(folder, "digit_train"), job_folder(spark, "image_stream_ingest", job))
 
 
-def image_stream_scoring(spark: SparkSession, folder: str) -> DataFrame:
+def image_stream_scoring(spark: SparkSession, folder: str, job: str | None = None) -> DataFrame:
     from tablelearn.plans.classifiers import load_saved_model
 
     model = load_saved_model(spark, folder)
     return score_images(
-        spark, table_path(folder, "digit_test"), model, run_folder(spark, "image_stream_scoring")
+        spark, table_path(folder, "digit_test"), model, job_folder(spark, "image_stream_scoring", job)
     )
 
 
-def stream_confusion_counts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_confusion_counts(spark: SparkSession, folder: str, job: str | None = None) -> DataFrame:
     return confusion_counts(
-        spark, table_path(folder, "digit_test"), run_folder(spark, "stream_confusion_counts")
+        spark, table_path(folder, "digit_test"), job_folder(spark, "stream_confusion_counts", job)
     )
 
 
-def arrival_lateness_stream(spark: SparkSession, folder: str) -> DataFrame:
+def arrival_lateness_stream(spark: SparkSession, folder: str, job: str | None = None) -> DataFrame:
     return arrival_lateness(
-        spark, table_path(folder, "digit_train"), run_folder(spark, "arrival_lateness_stream")
+        spark, table_path(folder, "digit_train"), job_folder(spark, "arrival_lateness_stream", job)
     )
 
 
-def stream_daily_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+def stream_daily_accuracy(spark: SparkSession, folder: str, job: str | None = None) -> DataFrame:
     return daily_accuracy(
-        spark, table_path(folder, "digit_test"), run_folder(spark, "stream_daily_accuracy")
+        spark, table_path(folder, "digit_test"), job_folder(spark, "stream_daily_accuracy", job)
     )

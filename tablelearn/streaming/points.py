@@ -11,7 +11,7 @@ from tablelearn.plans.points import K, MAX_ITER, point_parse
 from tablelearn.session import run_folder
 from tablelearn.sources.folder import table_path
 from tablelearn.streaming.sources import read_stream, run_to_end
-from tablelearn.streaming.store import batch_partition_writer
+from tablelearn.streaming.store import write_batch
 
 
 def parse_stream(
@@ -21,16 +21,15 @@ def parse_stream(
     stream = read_stream(spark, source, max_files_per_trigger).select(
         F.col("line_id").cast("bigint"), F.col("line").cast("string")
     )
-    write_points = batch_partition_writer(f"{out}/points")
-    write_rejects = batch_partition_writer(f"{out}/rejects")
 
     def split(batch: DataFrame, batch_id: int) -> None:
         tagged = pts.tag_lines(batch).persist()
         try:
-            write_points(tagged.where(F.col("reason").isNull()).select("line_id", "x", "y"), batch_id)
-            write_rejects(
+            points = tagged.where(F.col("reason").isNull()).select("line_id", "x", "y")
+            write_batch(points, batch_id, f"{out}/points")
+            write_batch(
                 tagged.where(F.col("reason").isNotNull()).select("line_id", "line", "reason"),
-                batch_id,
+                batch_id, f"{out}/rejects",
             )
         finally:
             tagged.unpersist()

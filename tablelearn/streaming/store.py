@@ -1,95 +1,37 @@
 """A keyed "latest version wins" table maintained by streaming micro-batches.
 
-The table lives in Parquet under ``store``, partitioned by ``bucket = pmod(xxhash64(key), n)``.
-For each micro-batch, ``upsert_latest``:
-
-1. reduces the batch to one row per key (the latest version; copies collapse map-side),
-2. reads only the buckets the batch touches (partition pruning),
-3. keeps, per key, the later of the stored and the new row,
-4. stages the merged buckets under ``staging/<batch_id>`` and swaps them into the table with a
-   dynamic partition overwrite, leaving untouched buckets alone.
-
-Keeping the later version is idempotent and order-free, so replaying a micro-batch after a
-restart, or feeding the rows in other batches, yields the same table.  Each batch rewrites
-only its buckets, so the cost of a batch grows with the batch and the bucket size, not with
-the whole table.
+Each micro-batch writes its own folder, ``batch_id=<n>``, and no other.  Readers take all
+folders and keep the latest version of each key.  A stop in the middle of a write therefore
+loses nothing: the replayed batch has the same rows (Structured Streaming logs its offsets
+first) and overwrites its own unfinished folder.  The order of versions does not matter.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tablelearn.operators.versions import current_versions
 
-BUCKET = "bucket"
-DEFAULT_BUCKETS = 16
-
-
-def bucket_of(key: str, buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+BATCH = "batch_id"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    """True when the store at ``path`` holds at least one bucket folder."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return False
-    return any(
-        status.isDirectory() and status.getPath().getName().startswith(f"{BUCKET}=")
-        for status in fs.listStatus(hpath)
-    )
+def write_batch(df: DataFrame, batch_id: int, path: str, by: str | None = None) -> None:
+    """Write ``df`` as batch ``batch_id`` of the table at ``path``, split into folders ``by``."""
+    writer = df.write.mode("overwrite")
+    if by:
+        writer = writer.partitionBy(by)
+    writer.parquet(f"{path}/{BATCH}={batch_id}")
 
 
 def upsert_latest(
-    batch: DataFrame,
-    batch_id: int,
-    store: str,
-    staging: str,
-    key: str = "image_id",
-    version: str = "ingested_at",
-    buckets: int = DEFAULT_BUCKETS,
-) -> list[int]:
-    """Merge ``batch`` into the store at ``store``; returns the buckets rewritten."""
-    spark = batch.sparkSession
-    latest = current_versions(batch, key, version).withColumn(BUCKET, bucket_of(key, buckets))
-    latest = latest.persist()
-    try:
-        touched = sorted(r[0] for r in latest.select(BUCKET).distinct().collect())
-        if not touched:
-            return []
-        merged = latest
-        if _exists(spark, store):
-            old = spark.read.parquet(store).where(F.col(BUCKET).isin(touched))
-            merged = current_versions(
-                old.select(*latest.columns).unionByName(latest), key, version
-            )
-        stage = f"{staging}/{batch_id}"
-        merged.write.mode("overwrite").parquet(stage)
-        spark.read.parquet(stage).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy(BUCKET).parquet(store)
-        return touched
-    finally:
-        latest.unpersist()
-
-
-def read_store(spark: SparkSession, store: str) -> DataFrame:
-    return spark.read.parquet(store).drop(BUCKET)
-
-
-def batch_partition_writer(path: str) -> Callable[[DataFrame, int], None]:
-    """A foreachBatch writer that puts batch ``n`` in ``path/batch_id=n``, overwriting it.
-
-    A replayed micro-batch has the same rows (Structured Streaming logs its offsets first), so
-    overwriting its own folder makes the output exactly-once.
-    """
+    batch: DataFrame, batch_id: int, store: str, key: str = "image_id", version: str = "ingested_at"
+) -> None:
+    """Add the latest version of each key in ``batch`` to the store."""
+    write_batch(current_versions(batch, key, version), batch_id, store)
 
-    def write(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
-    return write
+def read_store(
+    spark: SparkSession, store: str, key: str = "image_id", version: str = "ingested_at"
+) -> DataFrame:
+    """The latest version of each key over all batches."""
+    return current_versions(spark.read.parquet(store).drop(BATCH), key, version)

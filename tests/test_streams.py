@@ -75,11 +75,11 @@ def test_ingest_survives_restart_and_matches_batch(spark, deliveries):
     # first run sees two files, one per micro-batch; the restart sees the rest
     for p in parts[:2]:
         move_in(spark, p, inbox, p)
-    ds.ingest_images(spark, inbox, out, buckets=4, max_files_per_trigger=1)
+    ds.ingest_images(spark, inbox, out, max_files_per_trigger=1)
     for p in parts[2:]:
         move_in(spark, p, inbox, p)
-    streamed = ds.ingest_images(spark, inbox, out, buckets=4, max_files_per_trigger=1)
-    ds.ingest_images(spark, inbox, out, buckets=4)  # nothing new: no change
+    streamed = ds.ingest_images(spark, inbox, out, max_files_per_trigger=1)
+    ds.ingest_images(spark, inbox, out)  # nothing new: no change
     from tablelearn.sources.images import pack_pixels
 
     batch = img.clean(img.current_images(pack_pixels(spark.read.parquet(inbox)))).select(
@@ -101,7 +101,7 @@ def test_counting_streams_match_batch(spark, deliveries):
         F.count_if(~ds.is_late()).alias("on_time"), F.count_if(ds.is_late()).alias("late")
     )
     assert sorted(map(tuple, late.collect())) == sorted(map(tuple, want.collect()))
-    counts = ds.confusion_counts(spark, inbox, f"{scratch}/cc", buckets=4, max_files_per_trigger=1)
+    counts = ds.confusion_counts(spark, inbox, f"{scratch}/cc", max_files_per_trigger=1)
     from tablelearn.functions.predictions import stand_in_prediction
     from tablelearn.functions.validation import label_is_digit, pixels_usable
     from tablelearn.sources.images import pack_pixels
@@ -136,3 +136,69 @@ def test_point_stream_restart_is_exactly_once(spark, scratch, sf001):
     want = points.point_parse(spark, sf001)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
     assert got.count() + rejects.count() == lines.count()
+
+
+@pytest.fixture()
+def shuffled(spark, scratch):
+    """Made-up scans in four files whose versions arrive in no order."""
+    rows = made_up_scans(120)
+    random.Random(3).shuffle(rows)
+    columns = "image_id bigint, writer_id bigint, captured_at timestamp, ingested_at timestamp, source_uri string, label int, "
+    columns += ", ".join(f"p{i} int" for i in range(WIDTH))
+    for k in range(4):
+        spark.createDataFrame(rows[k::4], columns).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+    return f"{scratch}/in", scratch
+
+
+def stopped_once(monkeypatch, module, at: int):
+    """Make the ``at``-th batch write leave half its rows behind and fail, as a lost job would."""
+    real, calls = module.write_batch, []
+
+    def write(df, batch_id, path, by=None):
+        calls.append(path)
+        if len(calls) == at:
+            real(df.limit(5), batch_id, path, by)
+            raise RuntimeError("stopped")
+        real(df, batch_id, path, by)
+
+    monkeypatch.setattr(module, "write_batch", write)
+
+
+@pytest.mark.parametrize("at", [2, 3, 5])
+def test_counts_survive_disorder_and_a_stop(spark, shuffled, monkeypatch, at):
+    inbox, scratch = shuffled
+    stopped_once(monkeypatch, ds, at)
+    for job, name in ((ds.arrival_lateness, "late"), (ds.daily_accuracy, "accuracy")):
+        try:
+            job(spark, inbox, f"{scratch}/{name}", max_files_per_trigger=1)
+        except Exception as stop:
+            assert "stopped" in str(stop)
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        late = ds.arrival_lateness(spark, inbox, f"{scratch}/late", max_files_per_trigger=1).collect()
+        accuracy = ds.daily_accuracy(spark, inbox, f"{scratch}/accuracy", max_files_per_trigger=1).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    from tablelearn.sources.images import pack_pixels
+
+    versions = pack_pixels(spark.read.parquet(inbox)).dropDuplicates(["image_id", "ingested_at"])
+    day = F.to_date("captured_at").alias("capture_day")
+    want = versions.groupBy(day).agg(F.count_if(~ds.is_late()), F.count_if(ds.is_late()))
+    assert sorted(map(tuple, late)) == sorted(map(tuple, want.collect()))
+    usable = ds.pixels_usable(F.col("pixels")) & ds.label_is_digit(F.col("label")) & ~ds.is_late()
+    hit = ds.stand_in_prediction(F.col("label"), F.col("image_id")) == F.col("label")
+    want = versions.where(usable).groupBy(day).agg(F.count("*"), F.count_if(hit))
+    assert sorted(tuple(r)[:3] for r in accuracy) == sorted(map(tuple, want.collect()))
+
+
+def test_store_survives_disorder_and_a_stop(spark, shuffled, monkeypatch):
+    from tablelearn.sources.images import pack_pixels
+    from tablelearn.streaming import store
+
+    inbox, scratch = shuffled
+    stopped_once(monkeypatch, store, 3)
+    with pytest.raises(Exception, match="stopped"):
+        ds.ingest_images(spark, inbox, f"{scratch}/images", max_files_per_trigger=1)
+    got = ds.ingest_images(spark, inbox, f"{scratch}/images", max_files_per_trigger=1)
+    want = img.clean(img.current_images(pack_pixels(spark.read.parquet(inbox)))).select(got.columns)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))

@@ -28,11 +28,12 @@ def training_labels(spark: SparkSession, folder: str) -> DataFrame:
 def evaluated_rows(spark: SparkSession, folder: str) -> DataFrame:
     """(image_id, label, is_scored, predicted_label) for every evaluated test row.
 
-    The class list is joined by label; Spark broadcasts it when its measured size allows.
+    Validation limits labels to the ten digits, so the class list has at most ten rows and is
+    broadcast; test rows are never shuffled by label.
     """
     known = training_labels(spark, folder).withColumn("is_scored", F.lit(True))
     test = scorable_test(spark, folder).select("image_id", "label", "writer_id")
-    joined = test.join(known, on="label", how="left")
+    joined = test.join(F.broadcast(known), on="label", how="left")
     is_scored = F.coalesce(F.col("is_scored"), F.lit(False))
     return joined.select(
         "image_id",

@@ -39,21 +39,27 @@ def free_names(df: DataFrame, *wanted: str) -> list[str]:
     return names
 
 
-def labelled_sample(df: DataFrame, text: str, label: str, per_label: int) -> DataFrame:
-    """At most ``per_label`` different texts of each label, as columns ``text`` and ``label``.
+def labelled_sample(
+    df: DataFrame, text: str, label: str, per_label: int, labels: DataFrame | None = None, on: str = "doc_id"
+) -> DataFrame:
+    """At most ``per_label`` different texts of each label, as ``text``, ``label`` and ``key``.
 
-    The texts with the smallest hashes are taken, so reruns choose the same ones and a text
-    with thousands of copies counts once.  Rows with a null text or label are left out.
+    The label is a column of ``df``, or of ``labels``, which then joins by the column ``on``;
+    only hashes of texts are shuffled for that.  The texts with the smallest hashes are taken,
+    so reruns choose the same ones and a text with thousands of copies counts once.  Rows with
+    a null text or label are left out.
     """
-    rows = df.select(F.col(text).alias("text"), F.col(label).alias("label")).where(
-        "text is not null and label is not null"
-    )
-    rows = rows.withColumn("key", F.xxhash64("text"))
-    chosen = rows.select("label", "key").distinct().withColumn("part", F.pmod("key", F.lit(256)))
+    df = df.where(F.col(text).isNotNull())
+    key = F.xxhash64(text).alias("key")
+    if labels is None:
+        chosen = df.select(F.col(label).alias("label"), key)
+    else:
+        chosen = df.select(on, key).join(labels.select(on, F.col(label).alias("label")), on).select("label", "key")
+    chosen = chosen.where("label is not null").distinct().withColumn("part", F.pmod("key", F.lit(256)))
     # the smallest of each part first, so that a label with most of the rows is many tasks' work
     for group in (["label", "part"], ["label"]):
         order = Window.partitionBy(*group).orderBy("key")
         chosen = chosen.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_label)
-    chosen = chosen.select("label", "key")
     # at most per_label rows for each label, so a copy on every executor is safe
-    return rows.join(F.broadcast(chosen), ["label", "key"]).dropDuplicates(["label", "key"])
+    chosen = F.broadcast(chosen.select("label", "key"))
+    return df.select(F.col(text).alias("text"), key).join(chosen, "key").dropDuplicates(["label", "key"])

@@ -109,9 +109,17 @@ def fit_quality(rows: list[np.ndarray], good: np.ndarray) -> QualityModel:
     return QualityModel(ratios, model.weights, fit_curve(margins, good[held]))
 
 
-def learn_quality(labelled: DataFrame, text: str = "text", label: str = "quality", per_label: int = 3000) -> QualityModel:
+def learn_quality(
+    docs: DataFrame,
+    text: str = "text",
+    label: str = "quality",
+    per_label: int = 3000,
+    labels: DataFrame | None = None,
+    on: str = "doc_id",
+) -> QualityModel:
     """Learn from at most ``per_label`` different texts of each label (1 good, 0 bad).
 
+    The label is a column of ``docs``, or of ``labels``, which has the column ``on`` in common.
     Rows with a null text or another label are ignored; both labels must occur.
     """
 
@@ -120,7 +128,12 @@ def learn_quality(labelled: DataFrame, text: str = "text", label: str = "quality
             grams = [grams_present(value).astype(np.uint16).tobytes() for value in frame["text"]]
             yield pd.DataFrame({"label": frame["label"], "key": frame["key"], "grams": grams})
 
-    sample = labelled_sample(labelled.where(F.col(label).isin(0, 1)), text, label, per_label)
+    known = F.col(label).isin(0, 1)
+    if labels is None:
+        docs = docs.where(known)
+    else:
+        labels = labels.where(known)
+    sample = labelled_sample(docs, text, label, per_label, labels, on)
     sample = sample.select(F.col("label").cast("int"), "key", "text")
     # bounded: 2 * per_label rows of at most 2 * DIMS bytes
     found = settled(sample.mapInPandas(present, "label int, key long, grams binary")).orderBy("key").collect()

@@ -41,7 +41,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     held = F.coalesce(_fold(5) == 0, F.lit(False))
     labels = _table(spark, folder, "labels").where(~held).select("doc_id", "quality")
-    model = quality.learn_quality(docs.join(labels, "doc_id"))
+    model = quality.learn_quality(docs, labels=labels)
     scored = quality.score_quality(docs.withColumn("held_out", held), model)
     return scored.select("doc_id", "held_out", "score", "predicted")
 

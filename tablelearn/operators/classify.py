@@ -25,7 +25,7 @@ from pyspark.ml.classification import (
     MultilayerPerceptronClassifier,
     RandomForestClassifier,
 )
-from pyspark.ml.feature import Binarizer, IndexToString, StringIndexer, StringIndexerModel
+from pyspark.ml.feature import Binarizer, IndexToString, SQLTransformer, StringIndexer, StringIndexerModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.param.shared import HasInputCol, HasOutputCol
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
@@ -39,6 +39,7 @@ FEATURES = "features"
 BIN_FEATURES = "bin_feature"
 INDEXED = "indexedLabel"
 PREDICTED_TEXT = "predictedLabel"
+NO_CLASS = "-1"
 
 
 class ArrayToVector(
@@ -152,14 +153,21 @@ def fit_label_indexer(train: DataFrame, label: str = "label") -> StringIndexerMo
 
 
 def fit_workflow(
-    train: DataFrame, spec: ClassifierSpec, label: str = "label", pixels: str = "pixels"
+    train: DataFrame, spec: ClassifierSpec, label: str = "label", pixels: str = "pixels",
+    report: str | None = None,
 ) -> PipelineModel:
     """Fit assemble -> index -> (binarize) -> classifier -> decode on ``train``.
 
+    With ``report``, a SQL statement over the scored rows (``__THIS__``) is the last step.
+
     ``train`` needs the ``pixels`` array and the ``label`` column; other columns are ignored.
     The caller should pass a persisted or freshly read table: the fit makes several passes.
     """
     indexer = fit_label_indexer(train, label)
+    if len(indexer.labels) == 1:  # classifiers need a second class, even one without rows
+        indexer = StringIndexerModel.from_labels(
+            [*indexer.labels, NO_CLASS], inputCol=label, outputCol=INDEXED, handleInvalid="skip"
+        )
     n_classes = len(indexer.labels)
     n_features = _feature_width(train, pixels)
     stages: list = [ArrayToVector(inputCol=pixels, outputCol=FEATURES), indexer]
@@ -173,6 +181,8 @@ def fit_workflow(
     stages.append(
         IndexToString(inputCol="prediction", outputCol=PREDICTED_TEXT, labels=indexer.labels)
     )
+    if report is not None:
+        stages.append(SQLTransformer(statement=report))
     return Pipeline(stages=stages).fit(train.select(label, pixels))
 
 

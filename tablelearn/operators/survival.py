@@ -28,6 +28,7 @@ from pyspark.ml.regression import AFTSurvivalRegression, AFTSurvivalRegressionMo
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql.window import Window
 
 QUANTILE_PROBABILITIES = (0.3, 0.6)
 
@@ -198,3 +199,35 @@ def aft_calibration(
         F.when(observed > 0, F.count_if(below) / observed).alias("share"),
         F.when(observed > 0, F.sum(reached) / observed).alias("expected_share"),
     )
+
+
+def survival_curve(records: DataFrame, folder: str) -> DataFrame:
+    """Kaplan-Meier estimate: (duration, at_risk, events, survival) for every event time.
+
+    Exact repeated rows count once; covariates do not matter.  Durations are dealt to sorted
+    ranges and written to ``folder``.  Running totals are built within each range and carried
+    over from one range to the next, so no task sees all durations.
+    """
+    usable = (F.col("duration") > 0) & (F.col("duration") < float("inf")) & F.col("censor").isin(0.0, 1.0)
+    times = (
+        records.distinct().where(usable).groupBy("duration")
+        .agg(F.count("*").alias("n"), F.count_if(F.col("censor") == 1.0).alias("events"))
+    )
+    times.repartitionByRange("duration").withColumn("part", F.spark_partition_id()).write.parquet(f"{folder}/times")
+    times = records.sparkSession.read.parquet(f"{folder}/times")
+
+    def carried(df: DataFrame, value: str, order: Column, parts: Column) -> DataFrame:
+        """``df`` with ``total``: the sum of ``value`` over all rows up to this one in ``order``."""
+        sums = df.groupBy("part").agg(F.sum(value).alias("of_part"))  # one row for each range
+        before = Window.orderBy(parts).rowsBetween(Window.unboundedPreceding, -1)
+        sums = sums.select("part", F.coalesce(F.sum("of_part").over(before), F.lit(0)).alias("before"))
+        within = Window.partitionBy("part").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+        return df.join(F.broadcast(sums), "part").withColumn("total", F.sum(value).over(within) + F.col("before"))
+
+    risk = carried(times, "n", F.desc("duration"), F.desc("part")).withColumnRenamed("total", "at_risk").drop("before")
+    last = F.col("events") == F.col("at_risk")
+    risk = risk.withColumn("log", F.when(last, 0.0).otherwise(F.log1p(-F.col("events") / F.col("at_risk"))))
+    curve = carried(risk, "log", F.asc("duration"), F.asc("part"))
+    # everyone still at risk can only have the event at the last time
+    survival = F.when(last, 0.0).otherwise(F.exp("total"))
+    return curve.where("events > 0").select("duration", "at_risk", "events", survival.alias("survival"))

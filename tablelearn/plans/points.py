@@ -91,6 +91,11 @@ def kmeans_k_sweep(spark: SparkSession, folder: str) -> DataFrame:
     return km.k_sweep(spark, point_parse(spark, folder), SWEEP, ("x", "y"), MAX_ITER)
 
 
+def kmeans_silhouette_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """(k, centers, silhouette) for k = 2 ... 6, a second criterion beside the cost."""
+    return km.silhouette_sweep(spark, point_parse(spark, folder), SWEEP, ("x", "y"), MAX_ITER)
+
+
 def point_kmeans_job(spark: SparkSession, folder: str) -> DataFrame:
     """Parse, quarantine, preview, cluster, cost and assign probes; reports are written.
 

@@ -44,6 +44,11 @@ def aft_calibration(spark: SparkSession, folder: str) -> DataFrame:
     return sv.aft_calibration(table.where(held), sv.aft_fit(table.where(~held)))
 
 
+def survival_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of subjects alive after each event time, as a yardstick for the Weibull fit."""
+    return sv.survival_curve(records(spark, folder), run_folder(spark, "survival_curve"))
+
+
 def aft_parameters(spark: SparkSession, folder: str) -> DataFrame:
     table, fit = fitted(spark, folder)
     table.unpersist()
@@ -116,3 +121,14 @@ FROM r WHERE reason IS NULL"""
 
 SURVIVAL_REJECTS_SQL = _REASONED + """
 SELECT record_id, reason FROM r WHERE reason IS NOT NULL"""
+
+SURVIVAL_CURVE_SQL = """
+WITH d AS (
+  SELECT DISTINCT * FROM survival_records
+  WHERE duration > 0 AND isfinite(duration) AND censor IN (0.0, 1.0)),
+t AS (
+  SELECT duration, count(*) AS n, count(*) FILTER (WHERE censor = 1.0) AS events
+  FROM d GROUP BY duration),
+r AS (SELECT duration, events, sum(n) OVER (ORDER BY duration DESC) AS at_risk FROM t),
+s AS (SELECT *, product(1 - events / at_risk) OVER (ORDER BY duration) AS survival FROM r)
+SELECT duration, CAST(at_risk AS BIGINT) AS at_risk, events, survival FROM s WHERE events > 0"""

@@ -36,6 +36,7 @@ CASES = [
     ("point_preview", points.point_preview, points.POINT_PREVIEW_SQL, True),
     ("survival_table", survival.survival_table, survival.SURVIVAL_TABLE_SQL, False),
     ("survival_rejects", survival.survival_rejects, survival.SURVIVAL_REJECTS_SQL, False),
+    ("survival_curve", survival.survival_curve, survival.SURVIVAL_CURVE_SQL, False),
 ]
 
 

@@ -144,14 +144,18 @@ def confusion_long(
 
 
 def confusion_matrix(
-    scored: DataFrame, classes: Sequence[int] = DIGITS, label: str = "label",
+    scored: DataFrame, classes: Sequence[int] | None = None, label: str = "label",
     predicted: str = "predicted_label", with_totals: bool = False,
 ) -> DataFrame:
     """One row per true label, ordered by label, with ``pred_<c>`` counts (0 when none).
 
-    The pivot is written as one aggregation with a conditional count per listed class, so no
-    distinct-values pass is needed.  ``with_totals`` adds ``scored`` and ``correct`` per label.
+    ``classes`` are the columns, by default every predicted label that occurs; callers that know
+    what the model can predict save the pass that looks them up.  A non-null prediction outside
+    the given classes has no cell.  ``with_totals`` adds ``scored`` and ``correct`` per label.
     """
+    if classes is None:
+        found = scored.where(F.col(predicted).isNotNull()).select(predicted).distinct()
+        classes = sorted(row[0] for row in found.collect())  # one row per class of the model
     cells = [
         F.count_if(F.col(predicted) == F.lit(c)).cast("bigint").alias(f"pred_{c}") for c in classes
     ]

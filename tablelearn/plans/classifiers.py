@@ -61,19 +61,19 @@ class WorkflowRun:
 
 def run_workflow(
     spark: SparkSession, folder: str, name: str, spec: clf.ClassifierSpec | None = None,
-    sampled: bool | None = None, out: str | None = None, clean_all: bool = False,
+    sampled: bool | None = None, out: str | None = None, check_all: bool = False,
 ) -> WorkflowRun:
     """Clean, fit workflow ``name`` and score its test rows; scored rows are written.
 
-    Sampled workflows clean only the sampled images unless ``clean_all`` asks for the full
-    clean and quarantine tables (which jobs that report on every image need).
+    Sampled workflows clean only the sampled images.  With ``check_all`` the verdicts and the
+    quarantine cover every image, but still only the sampled ones keep their pixels.
     """
     default_spec, default_sampled = WORKFLOWS[name]
     spec = spec or default_spec
     sampled = default_sampled if sampled is None else sampled
     out = out or run_folder(spark, f"workflow_{name}")
-    key_fraction = SAMPLE_FRACTION if sampled and not clean_all else None
-    prepared = prepare_images(spark, folder, out, key_fraction)
+    key_fraction = SAMPLE_FRACTION if sampled else None
+    prepared = prepare_images(spark, folder, out, key_fraction, check_all)
     train, test = train_test(prepared, sampled)
     model = clf.fit_workflow(train, spec)
     clf.score(model, test).write.mode("overwrite").parquet(f"{out}/scored")
@@ -126,11 +126,11 @@ def fit_workflow(spark: SparkSession, folder: str) -> DataFrame:
     vocabulary the stage carries (for the indexer and decoder).
     """
     out = run_folder(spark, "fit_workflow")
-    train = read_images(spark, table_path(folder, "digit_train"))
-    prepared_clean = img.clean(img.current_images(train)).withColumn("split", F.lit("train"))
-    prepared_clean.write.mode("overwrite").parquet(f"{out}/clean")
-    clean = sample_split(spark.read.parquet(f"{out}/clean"), SAMPLE_FRACTION)
-    model = clf.fit_workflow(clean, WORKFLOWS["tree"][0])
+    train = read_images(spark, table_path(folder, "digit_train")).withColumn("split", F.lit("train"))
+    # the sample depends on the key alone, so taking it first keeps other pixels out of the shuffle
+    sampled = sample_split(train, SAMPLE_FRACTION)
+    img.clean(img.current_images(sampled)).write.mode("overwrite").parquet(f"{out}/clean")
+    model = clf.fit_workflow(spark.read.parquet(f"{out}/clean"), WORKFLOWS["tree"][0])
     rows = []
     for i, stage in enumerate(model.stages):
         params = {p.name: stage.getOrDefault(p) for p in stage.params if stage.isDefined(p)}
@@ -169,7 +169,7 @@ class JobReport:
 
 def digit_job(spark: SparkSession, folder: str, name: str) -> JobReport:
     """Clean, quarantine, fit, score and report one digit workflow; reports are written."""
-    run = run_workflow(spark, folder, name, clean_all=True)
+    run = run_workflow(spark, folder, name, check_all=True)
     out = run.folder
     counts = run.train.select(F.lit("train").alias("split")).unionByName(
         run.test.select(F.lit("test").alias("split"))
@@ -181,7 +181,7 @@ def digit_job(spark: SparkSession, folder: str, name: str) -> JobReport:
     if WORKFLOWS[name][1]:
         offered = sample_split(offered, SAMPLE_FRACTION)
     ev.evaluation_totals(offered, run.scored).write.mode("overwrite").parquet(f"{out}/accuracy")
-    ev.confusion_matrix(run.scored, with_totals=True).write.mode("overwrite").parquet(
+    ev.confusion_matrix(run.scored, ev.DIGITS, with_totals=True).write.mode("overwrite").parquet(
         f"{out}/confusion"
     )
     return JobReport(

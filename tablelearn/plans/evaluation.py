@@ -73,7 +73,7 @@ def accuracy_input(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    return ev.confusion_matrix(scored_rows(spark, folder))
+    return ev.confusion_matrix(scored_rows(spark, folder), ev.DIGITS)
 
 
 def confusion_long(spark: SparkSession, folder: str) -> DataFrame:

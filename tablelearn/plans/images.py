@@ -21,7 +21,7 @@ from tablelearn.operators import images as img
 from tablelearn.operators.features import binarized, as_doubles, feature_columns
 from tablelearn.operators.labels import decode_labels, index_labels, label_vocabulary
 from tablelearn.operators.sampling import bernoulli_sample as seeded_sample
-from tablelearn.operators.sampling import sample_split
+from tablelearn.operators.sampling import key_sample_predicate, sample_split
 from tablelearn.operators.tables import preview
 from tablelearn.operators.versions import current_versions, version_report
 from tablelearn.session import run_folder
@@ -49,7 +49,8 @@ class PreparedImages:
 
 
 def prepare_images(
-    spark: SparkSession, folder: str, out: str, key_fraction: float | None = None
+    spark: SparkSession, folder: str, out: str, key_fraction: float | None = None,
+    check_all: bool = False,
 ) -> PreparedImages:
     """Deduplicate, keep current versions, validate, and write clean and quarantine tables.
 
@@ -60,12 +61,18 @@ def prepare_images(
     ``key_fraction`` keeps only images in the repeatable key sample of that fraction.  The
     sample depends on (split, image_id) alone, so every version of an image is kept or
     dropped together and filtering the raw rows first gives exactly the sampled subset of
-    the full result, with a proportionally smaller shuffle.
+    the full result, with a proportionally smaller shuffle.  With ``check_all`` the other
+    images get their verdict and quarantine row too, and only lose their pixels.
     """
     raw = deliveries(spark, folder)
-    if key_fraction is not None:
+    if key_fraction is not None and not check_all:
         raw = sample_split(raw, key_fraction)
-    current = img.with_verdict(img.current_images(raw))
+    # verdicts depend on the row alone: given before the shuffle, they need no pixels after it
+    checked = img.with_verdict(raw)
+    if key_fraction is not None and check_all:
+        sampled = key_sample_predicate(F.col("split"), "image_id", key_fraction)
+        checked = checked.withColumn("pixels", F.when(sampled, F.col("pixels")))
+    current = img.current_images(checked)
     current.write.mode("overwrite").partitionBy("verdict").parquet(f"{out}/current")
     stored = spark.read.parquet(f"{out}/current")
     stored.where(F.col("verdict") != VALID).select(

@@ -103,4 +103,28 @@ def test_digit_job_reports(spark, sf01):
     assert acc.correct == sum(r.correct for r in rows)
     assert acc.accuracy_input <= acc.accuracy_scored
     counts = {r.split: r.rows for r in report.counts.collect()}
-    assert counts["test"] == acc.evaluated
+    # every clean test label occurs in training; scans without a usable label are offered and skipped
+    assert counts["test"] == acc.scored
+    assert acc.evaluated == acc.scored + acc.skipped and acc.skipped > 0
+
+
+def test_digit_job_keeps_pixels_of_the_sample_only(spark, sf01):
+    from tablelearn.plans.images import SAMPLE_FRACTION, image_quarantine
+    from tablelearn.operators.sampling import key_sample_predicate
+
+    report = plans.digit_job(spark, sf01, "tree")
+    current = spark.read.parquet(f"{report.folder}/current")
+    sampled = key_sample_predicate(F.col("split"), "image_id", SAMPLE_FRACTION)
+    assert current.where(F.col("pixels").isNotNull() & ~sampled).isEmpty()
+    want = image_quarantine(spark, sf01)
+    assert want.count() > 0
+    assert report.quarantine.exceptAll(want).isEmpty() and want.exceptAll(report.quarantine).isEmpty()
+
+
+def test_confusion_matrix_has_a_column_for_every_prediction(spark):
+    scored = spark.createDataFrame([(1, 12), (1, 1), (12, 12), (12, None)], "label int, predicted_label int")
+    rows = [r.asDict() for r in ev.confusion_matrix(scored, with_totals=True).collect()]
+    assert rows == [
+        {"label": 1, "scored": 2, "correct": 1, "pred_1": 1, "pred_12": 1},
+        {"label": 12, "scored": 2, "correct": 1, "pred_1": 0, "pred_12": 1},
+    ]

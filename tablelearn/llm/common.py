@@ -55,10 +55,11 @@ def labelled_sample(
         chosen = df.select(F.col(label).alias("label"), key)
     else:
         chosen = df.select(on, key).join(labels.select(on, F.col(label).alias("label")), on).select("label", "key")
-    chosen = chosen.where("label is not null").distinct().withColumn("part", F.pmod("key", F.lit(256)))
-    # the smallest of each part first, so that a label with most of the rows is many tasks' work
-    for group in (["label", "part"], ["label"]):
-        order = Window.partitionBy(*group).orderBy("key")
+    chosen = chosen.where("label is not null").distinct()
+    # the smallest of each part first, so that a label with most of the rows is many tasks' work;
+    # no task of the later steps gets more than 16 * per_label rows of a label
+    for parts in (256, 16, 1):
+        order = Window.partitionBy("label", F.pmod("key", F.lit(parts))).orderBy("key")
         chosen = chosen.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_label)
     # at most per_label rows for each label, so a copy on every executor is safe
     chosen = F.broadcast(chosen.select("label", "key"))

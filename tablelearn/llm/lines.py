@@ -4,35 +4,69 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from tablelearn.llm.common import free_names, settled
+from tablelearn.llm.common import free_names, let, settled
 
 #: Boilerplate lines of all sites together that are copied to every executor (8 bytes each).
 BROADCAST_LINES = 2_000_000
 
+#: Passages that several pages of a site share and that are copied to every executor.
+BROADCAST_PASSAGES = 2_000_000
+
 
 def _line_key(line: Column) -> Column:
     return F.xxhash64(F.trim(line))
 
 
+def _passages(site: Column, text: Column) -> Column:
+    """Two passages of three words that stand for the page: those of least and greatest hash.
+
+    Edited copies of a page nearly always have one of them in common, other pages seldom do.
+    """
+
+    def hashes(words: Column) -> Column:
+        starts = F.slice(words, F.lit(1), F.greatest(F.size(words) - 2, F.lit(1)))
+        return F.transform(starts, lambda word, i: F.xxhash64(word, F.get(words, i + 1), F.get(words, i + 2)))
+
+    ends = let(let(F.array_remove(F.split(text, r"\s+"), ""), hashes), lambda h: F.array(F.array_min(h), F.array_max(h)))
+    return F.transform(ends, lambda h: F.xxhash64(site, h))
+
+
+def _weighted_pages(docs: DataFrame, site: str, text: str) -> DataFrame:
+    """``site``, ``lines`` (hashes) and ``weight`` of each page; the copies of a page weigh one together."""
+    lines = F.filter(F.split(F.col(text), "\n"), lambda x: F.trim(x) != "")
+    pages = settled(
+        docs.where(F.col(text).isNotNull()).select(
+            F.col(site).alias("site"),
+            F.array_distinct(F.transform(lines, _line_key)).alias("lines"),
+            _passages(F.col(site), F.col(text)).alias("passages"),
+        )
+    )
+    shared = pages.select(F.explode(F.array_distinct("passages")).alias("passage")).groupBy("passage").agg(F.count("*").alias("n"))
+    shared = settled(shared.where("n > 1"))
+    few = shared.count() <= BROADCAST_PASSAGES
+    for i in range(2):
+        found = shared.select(F.col("passage").alias(f"passage{i}"), F.col("n").alias(f"n{i}"))
+        pages = pages.join(F.broadcast(found) if few else found, F.col("passages")[i] == F.col(f"passage{i}"), "left")
+    return pages.select("site", "lines", (1 / F.greatest("n0", "n1", F.lit(1))).alias("weight"))
+
+
 def boilerplate_lines(
     docs: DataFrame, site: str = "source", text: str = "text", ratio: float = 0.05, min_pages: int = 5
 ) -> DataFrame:
     """The boilerplate of each site: ``site`` and ``lines``, an array of line hashes.
 
     A line is boilerplate if more than ``ratio`` of the site's pages, and at least
-    ``min_pages`` of them, contain it.  Pages with the same text count once, so a page that
-    was stored a thousand times does not turn its own content into boilerplate.  A site has
-    at most (mean lines per page / ratio) such lines, which bounds each array.
+    ``min_pages`` of them, contain it.  Copies of a page, also edited ones, count as about one
+    page together, so an article that was stored a thousand times does not turn its own
+    content into boilerplate.  A site has at most (mean lines per page / ratio) such lines,
+    which bounds each array.
     """
-    lines = F.filter(F.split(F.col(text), "\n"), lambda x: F.trim(x) != "")
-    keys = F.array_distinct(F.transform(lines, _line_key))
-    pages = docs.where(F.col(text).isNotNull()).select(
-        F.col(site).alias("site"),
-        F.xxhash64(text).alias("page"),
-        # the null entry stands for the page itself, so one count gives lines and page totals
-        F.explode(F.array_append(keys, F.lit(None).cast("long"))).alias("line"),
+    # the null entry stands for the page itself, so one sum gives lines and page totals
+    pages = _weighted_pages(docs, site, text).select(
+        "site", "weight", F.explode(F.array_append("lines", F.lit(None).cast("long"))).alias("line")
     )
-    counts = pages.distinct().groupBy("site", "line").agg(F.count("*").alias("n"))
+    # rounded, because the sum of n times 1/n depends on the order
+    counts = pages.groupBy("site", "line").agg(F.round(F.sum("weight"), 6).alias("n"))
     counts = settled(counts.where(F.col("line").isNull() | (F.col("n") >= min_pages)))
     totals = counts.where("line is null").select(F.col("site").alias("of"), F.col("n").alias("pages"))
     return (

@@ -2,30 +2,45 @@
 
 import os
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from tablelearn.llm import chat, lines, packing, pages, templates
 
 
+def spark_hash(*values):
+    """``xxhash64`` of Spark over strings."""
+    seed = 42
+    for value in values:
+        seed = xxhash.xxh64_intdigest(value.encode(), seed=seed)
+    return seed - (1 << 64) if seed >> 63 else seed
+
+
 def plain_line_cut(rows, ratio, least):
-    """Boilerplate removal with dictionaries."""
-    sites = defaultdict(set)
+    """Boilerplate removal with dictionaries; pages that share a passage share their weight."""
+    sites, ends = defaultdict(list), {}
     for site, text in rows:
         if text is not None:
-            sites[site].add(text)
+            words = text.split()
+            found = [spark_hash(*words[i : i + 3]) for i in range(max(len(words) - 2, min(len(words), 1)))]
+            ends[text] = {min(found, default=None), max(found, default=None)}
+            sites[site].append(text)
+    alike = {site: Counter(end for t in texts for end in ends[t]) for site, texts in sites.items()}
     out = []
     for site, text in rows:
         if text is None:
             out.append((site, None))
             continue
+        weights = [(1 / max(alike[site][end] for end in ends[t]), {x.strip(" ") for x in t.split("\n")}) for t in sites[site]]
+        total = sum(w for w, _ in weights)
         kept = []
         for line in text.split("\n"):
-            n = sum(line.strip(" ") in [x.strip(" ") for x in t.split("\n")] for t in sites[site])
-            if not line.strip(" ") or n < least or n <= ratio * len(sites[site]):
+            n = round(sum(w for w, found in weights if line.strip(" ") in found), 6)
+            if not line.strip(" ") or n < least or n <= ratio * total:
                 kept.append(line)
         out.append((site, "\n".join(kept)))
     return out
@@ -41,12 +56,30 @@ def test_boilerplate_lines(spark):
     rows += [("a.org", "copied page\nwith its own lines")] * 40 + [("a.org", None), ("b.org", ""), ("a.org", "Menu")]
     docs = spark.createDataFrame(rows, "source string, text string").selectExpr("*", "1 as lines", "2 as boilerplate")
     for ratio in (0.05, 0.3):
-        got = lines.drop_boilerplate(docs, ratio=ratio).collect()
+        got = lines.drop_boilerplate(docs, ratio=ratio, min_pages=5).collect()
         assert sorted(((r["source"], r["text"]) for r in got), key=str) == sorted(plain_line_cut(rows, ratio, 5), key=str)
     assert sum(r["dropped_lines"] for r in got) > 90
     assert lines.drop_boilerplate(docs.where("false")).count() == 0
 
 
+def made_up_text(draw, count):
+    return " ".join("".join(draw.choices("abcdefghij", k=6)) for _ in range(count))
+
+
+def test_edited_copies_keep_their_text(spark):
+    draw = random.Random(6)
+    article = [made_up_text(draw, 30) for _ in range(8)]
+    rows = [(i, f"{made_up_text(draw, 60)}\nImprint") for i in range(200)]
+    for i in range(200, 400):
+        words = [line.split() for line in article]
+        for line in draw.sample(words, 2):
+            line[draw.randrange(30)] = f"edit{i}"
+        rows.append((i, "\n".join([*map(" ".join, words), f"Copy {i}", "Imprint"])))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("source", F.lit("a.org"))
+    got = {r["doc_id"]: r["text"] for r in lines.drop_boilerplate(docs).collect()}
+    assert got == {i: text.removesuffix("\nImprint") for i, text in rows}
+
+
 # made up for these tests
 QUESTION = "A train leaves Boston at 40 mph and another train leaves Denver toward Boston at 60 mph so when will they meet"
 CHANGED = "A train leaves Madrid at 35 mph and another train leaves Paris toward Madrid at 75 mph so when will they meet"

@@ -51,7 +51,7 @@ def _weighted_pages(docs: DataFrame, site: str, text: str) -> DataFrame:
 
 
 def boilerplate_lines(
-    docs: DataFrame, site: str = "source", text: str = "text", ratio: float = 0.05, min_pages: int = 5
+    docs: DataFrame, site: str = "source", text: str = "text", ratio: float = 0.01, min_pages: int = 3
 ) -> DataFrame:
     """The boilerplate of each site: ``site`` and ``lines``, an array of line hashes.
 
@@ -79,7 +79,7 @@ def boilerplate_lines(
 
 
 def drop_boilerplate(
-    docs: DataFrame, site: str = "source", text: str = "text", ratio: float = 0.05, min_pages: int = 5
+    docs: DataFrame, site: str = "source", text: str = "text", ratio: float = 0.01, min_pages: int = 3
 ) -> DataFrame:
     """``docs`` with the boilerplate lines of each site cut from ``text``.
 

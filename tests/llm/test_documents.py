@@ -66,6 +66,17 @@ def made_up_text(draw, count):
     return " ".join("".join(draw.choices("abcdefghij", k=6)) for _ in range(count))
 
 
+def test_footer_of_a_rare_language_goes(spark):
+    draw = random.Random(5)
+    feet = ["All rights reserved"] * 170 + ["Tous droits réservés"] * 6 + [made_up_text(draw, 3) for _ in range(124)]
+    rows = [("big", f"{made_up_text(draw, 60)}\n{foot}") for foot in feet]
+    rows += [("small", f"{made_up_text(draw, 60)}\n{foot}") for foot in ["Imprint"] * 3 + ["Once", "Twice", "Twice"] + [""] * 44]
+    got = lines.drop_boilerplate(spark.createDataFrame(rows, "source string, text string")).collect()
+    left = [r["text"].split("\n")[1:] for r in got]
+    assert left.count([]) == 170 + 6 + 3
+    assert ["Twice"] in left and ["Once"] in left
+
+
 def test_edited_copies_keep_their_text(spark):
     draw = random.Random(6)
     article = [made_up_text(draw, 30) for _ in range(8)]

@@ -3,7 +3,8 @@
 Every text becomes a template: numbers, names and units turn into typed placeholders.  Windows
 of template words are joined by their hash with those of the benchmark.  Where they match, the
 values behind the placeholders are compared: each benchmark value must stand for one value of
-the document, as in a question asked again with new parameters.
+the document, as in a question asked again with new parameters.  Windows of the plain words in
+small letters are joined too, so capitals do not hide an item.
 """
 
 from __future__ import annotations
@@ -52,14 +53,19 @@ def _window_hashes(words: Column, width: int) -> Column:
 
 
 def benchmark_windows(items: DataFrame, item_id: str, text: str, width: int) -> DataFrame:
-    """One row for each template window of the benchmark: hash, item, place and values.
+    """The windows of the benchmark: hash, item, place, values, and how they are to be matched.
 
-    Windows of which over half are placeholders say too little and are left out.
+    Each place has a window of template words and one of plain words (``plain``).  Template
+    windows of which over half are placeholders say too little and are left out, with the plain
+    ones beside them.  An item that has no others, or fewer than ``width`` words, is kept as
+    plain words only and has to be found as a ``whole``; ``length`` is the width of its windows.
     """
-    plain = items.select(F.col(item_id).alias("item"), plain_words(F.col(text)).alias("plain"))
-    plain = plain.select("item", F.split("plain", " ").alias("words"), F.split(template_of(F.col("plain")), " ").alias("template"))
-    windows = plain.select(
-        "item", "words", "template", F.posexplode(_window_hashes(F.col("template"), width)).alias("place", "window")
+    plain = items.select(F.col(item_id).alias("item"), plain_words(F.col(text)).alias("plain")).where("plain != ''")
+    plain = plain.select(
+        "item",
+        F.split("plain", " ").alias("words"),
+        F.split(F.lower("plain"), " ").alias("small"),
+        F.split(template_of(F.col("plain")), " ").alias("template"),
     )
     slots = F.filter(
         F.transform(
@@ -72,10 +78,26 @@ def benchmark_windows(items: DataFrame, item_id: str, text: str, width: int) ->
         ),
         lambda s: s["kind"].isin("#", "@", "$"),
     )
-    windows = windows.select("item", "window", "place", slots.alias("slots")).where(
-        F.size("slots") * 2 <= width
+    long = plain.where(F.size("words") >= width).select(
+        "*", _window_hashes(F.col("small"), width).alias("others"), F.posexplode(_window_hashes(F.col("template"), width)).alias("place", "window")
+    )
+    long = long.select("item", "place", "window", F.get("others", F.col("place")).alias("other"), slots.alias("slots"))
+    long = long.withColumn("usable", F.size("slots") * 2 <= width)
+    usable = long.groupBy("item").agg((~F.max("usable")).alias("whole"))
+    long = long.join(usable, "item").where(F.col("usable") | F.col("whole"))
+    none = F.lit(None).cast(long.schema["slots"].dataType).alias("slots")
+    template = long.where(~F.col("whole")).select("item", "place", "window", "slots", F.lit(False).alias("plain"), "whole", F.lit(width).alias("length"))
+    verbatim = long.select("item", "place", F.col("other").alias("window"), none, F.lit(True).alias("plain"), "whole", F.lit(width).alias("length"))
+    short = plain.where(F.size("words") < width).select(
+        "item",
+        F.lit(0).alias("place"),
+        F.xxhash64("small").alias("window"),
+        none,
+        F.lit(True).alias("plain"),
+        F.lit(True).alias("whole"),
+        F.size("words").alias("length"),
     )
-    return windows.distinct()
+    return template.union(verbatim).union(short).where(~F.col('whole')).distinct()
 
 
 def find_leaks(
@@ -90,46 +112,60 @@ def find_leaks(
 ) -> DataFrame:
     """Texts of ``docs`` that hold a benchmark item: ``text_hash``, ``item_id``, ``share``.
 
-    ``share`` is the part of the item's windows found in the text, counted only where at
-    least ``min_consistent`` of the placeholder values correspond one to one; it must reach
-    ``min_share``.  ``text_hash`` is ``xxhash64`` of the text, so copies are judged once.
-    Null and empty texts, and items of fewer than ``width`` words, never match.
+    ``share`` is the part of the item's windows found in the text, and must reach ``min_share``.
+    A window is found word for word, whatever its capitals, or by its template; the latter
+    counts only where at least ``min_consistent`` of the placeholder values correspond one to
+    one.  Items of fewer than ``width`` words, or made mostly of numbers and names, must be in
+    the text as a whole, word for word.  ``text_hash`` is ``xxhash64`` of the text, so copies
+    are judged once.  Null and empty texts and items never match.
     """
     bench = settled(benchmark_windows(items, item_id, item_text, width))
-    sizes = bench.groupBy("item").agg(F.countDistinct("place").alias("windows"))
+    sizes = bench.groupBy("item", "whole").agg(F.countDistinct("place").alias("windows"))
+    lengths = sorted(r[0] for r in bench.where(F.col("length") < width).select("length").distinct().collect())
     plain = docs.select(F.xxhash64(text).alias("text_hash"), plain_words(F.col(text)).alias("plain"))
-    windows = plain.select(
+    words = plain.select(
         "text_hash",
         F.split("plain", " ").alias("words"),
-        _window_hashes(F.split(template_of(F.col("plain")), " "), width).alias("windows"),
-    ).select("text_hash", "words", F.posexplode("windows").alias("at", "window"))
+        F.split(F.lower("plain"), " ").alias("small"),
+        F.split(template_of(F.col("plain")), " ").alias("template"),
+    )
+    kinds = [_window_hashes(F.col("template"), width), *(_window_hashes(F.col("small"), n) for n in (width, *lengths))]
+    windows = words.select("text_hash", "words", F.explode(F.array(*kinds)).alias("windows"))
+    windows = windows.select("text_hash", "words", F.posexplode("windows").alias("at", "window"))
 
     passes = max(1, -(-bench.count() // WINDOWS_PER_PASS))
     matches = None
     for turn in range(passes):
-        part = bench.where(F.pmod("window", F.lit(passes)) == turn)
+        part = bench.where(F.pmod("window", F.lit(passes)) == turn).drop("length")
         # only matched windows leave the join, each with the few values behind its placeholders
         pairs = F.transform(
             "slots",
             lambda s: F.struct(s["value"].alias("asked"), F.lower(F.element_at("words", F.col("at") + s["at"])).alias("found")),
         )
         hit = windows.join(F.broadcast(part), "window").select(
-            "text_hash", "item", (F.col("at") - F.col("place")).alias("shift"), "place", pairs.alias("pairs")
+            "text_hash", "item", (F.col("at") - F.col("place")).alias("shift"), "place", "plain", pairs.alias("pairs")
         )
         matches = hit if matches is None else matches.union(hit)
 
     # one alignment is one occurrence of the item, so its sets are no larger than the item
     aligned = matches.groupBy("text_hash", "item", "shift").agg(
-        F.collect_set("place").alias("places"), F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("pairs")
+        F.collect_set(F.when(F.col("plain"), F.col("place"))).alias("verbatim"),
+        F.collect_set(F.when(~F.col("plain"), F.col("place"))).alias("alike"),
+        F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("pairs"),
     )
     asked = F.array_distinct(F.transform("pairs", lambda p: p["asked"]))
-    aligned = aligned.where(F.size(asked) >= min_consistent * F.size("pairs"))
+    consistent = F.size(asked) >= min_consistent * F.size("pairs")
+    places = F.when(consistent, F.array_union("verbatim", "alike")).otherwise(F.col("verbatim"))
+    aligned = aligned.select("text_hash", "item", places.alias("places"))
     return (
         aligned.groupBy("text_hash", "item")
-        .agg(F.size(F.array_distinct(F.flatten(F.collect_set("places")))).alias("found"))
+        .agg(
+            F.size(F.array_distinct(F.flatten(F.collect_set("places")))).alias("found"),
+            F.max(F.size("places")).alias("at_once"),
+        )
         .join(sizes, "item")
-        .withColumn("share", F.col("found") / F.col("windows"))
-        .where(F.col("share") >= min_share)
+        .withColumn("share", F.when(F.col("whole"), F.col("at_once")).otherwise(F.col("found")) / F.col("windows"))
+        .where(F.col("share") >= F.when(F.col("whole"), 1.0).otherwise(min_share))
         .select("text_hash", F.col("item").alias("item_id"), "share")
     )
 

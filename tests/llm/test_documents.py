@@ -103,9 +103,9 @@ def test_leaked_questions(spark):
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").selectExpr("*", "1 as item_id", "2 as leaked_hash")
     items = spark.createDataFrame([(1, QUESTION), (2, "too short"), (3, None), (1, QUESTION)], "item_id long, text string")
     got = templates.leaked_documents(docs, items, min_consistent=1.0).collect()
-    assert sorted((r["doc_id"], r["item_id"]) for r in got) == [(1, 1), (2, 1), (9, 1)]
+    assert sorted((r["doc_id"], r["item_id"]) for r in got) == [(1, 1), (2, 1), (7, 1), (9, 1)]
     kept = templates.drop_leaks(docs, items, min_consistent=1.0)
-    assert sorted(r["doc_id"] for r in kept.collect()) == [3, 4, 5, 6, 7, 8]
+    assert sorted(r["doc_id"] for r in kept.collect()) == [3, 4, 5, 6, 8]
     assert kept.columns == docs.columns
     assert templates.drop_leaks(docs, items.where("false")).count() == len(texts)
     assert templates.leaked_documents(docs.where("false"), items).count() == 0

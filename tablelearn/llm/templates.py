@@ -97,7 +97,7 @@ def benchmark_windows(items: DataFrame, item_id: str, text: str, width: int) ->
         F.lit(True).alias("whole"),
         F.size("words").alias("length"),
     )
-    return template.union(verbatim).union(short).where(~F.col('whole')).distinct()
+    return template.union(verbatim).union(short).distinct()
 
 
 def find_leaks(

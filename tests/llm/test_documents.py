@@ -111,6 +111,15 @@ def test_leaked_questions(spark):
     assert templates.leaked_documents(docs.where("false"), items).count() == 0
 
 
+def test_short_items_and_items_of_numbers_or_names(spark):
+    # made up for this test
+    items = [(1, "What is the capital of France?"), (2, "12 15 18 21 24 27 30 33 36 39"), (3, "Ann Bob Cid Dan Eve Fay Gus Hal Ida"), (4, "Why?"), (5, "?!")]
+    texts = ["so WHAT is the capital of france", "What is the capital of Spain?", "count 12, 15, 18, 21, 24, 27, 30, 33, 36, 39!", "12 15 18 21 24 27 30 33 36 40", "ann bob cid dan eve fay gus hal ida", "Why", "!"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = templates.leaked_documents(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["item_id"], r["share"]) for r in got) == [(0, 1, 1.0), (2, 2, 1.0), (4, 3, 1.0), (5, 4, 1.0)]
+
+
 def test_every_pass_over_the_benchmark_counts(spark, monkeypatch):
     monkeypatch.setattr(templates, "WINDOWS_PER_PASS", 5)
     docs = spark.createDataFrame([(1, f"so {QUESTION}")], "doc_id long, text string")

@@ -31,23 +31,29 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr q rp rt ruby s samp small span strike strong sub sup time tt u var".split())
 #: Elements that hold no article text by their role.
 ROLES = set("nav footer aside form button select menu dialog head fieldset".split())
-#: Words in a class, id or role that say the same.
+#: Classes, ids and roles that say the same, also joined as in ``cookie-notice``.
 WORDS = set(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments "
     "consent cookie cookies disqus footer header login menu modal nav navbar navigation newsletter "
     "notice notices pager pagination popup promo promotion related reply replies search share sharing "
     "sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Elements that hold the article, whatever their classes say about the page.
+HOLDERS = {"html", "body", "main", "article"}
 #: An open element of the first kind ends when one of the second starts.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
 
 @lru_cache(maxsize=65536)
 def _signature(name: str, attributes: str) -> tuple[str, bool]:
-    """An element's name with its classes, and whether these or the name exclude it."""
+    """An element's name with its classes, and whether these or the name exclude it.
+
+    A class excludes only if it has no other words: ``entry-header`` and ``has-sidebar`` do not.
+    """
     words = " ".join(next(filter(None, m), "") for m in MARK.findall(attributes)).lower() if attributes else ""
-    parts = re.split(r"[^a-z]+", words)
-    return f"{name}.{'.'.join(sorted(set(words.split())))}" if words else name, name in ROLES or not WORDS.isdisjoint(parts)
+    names = set(words.split())
+    excluded = name in ROLES or (name not in HOLDERS and any((parts := re.findall(r"[^\W\d_]+", n)) and WORDS.issuperset(parts) for n in names))
+    return f"{name}.{'.'.join(sorted(names))}" if words else name, excluded
 
 
 def read_blocks(page: str | None) -> list[tuple[str, str, str, bool]]:

@@ -144,6 +144,13 @@ def test_main_text(spark):
     assert pages.main_text(frame.where("false")).count() == 0
 
 
+def test_classes_that_only_mention_a_menu_or_comments_keep_the_article(spark):
+    page = """<body class="has-sidebar header"><article class="post comments-open comment"><div class="entry-header"><h1>Title</h1></div>
+    <p>Text</p><div class="cookie-notice">Cookies</div><div class="box ad">Buy</div></article></body>"""
+    frame = spark.createDataFrame([("http://a.org/1", page)], "url string, html string")
+    assert pages.main_text(frame).first()["text"] == "Title\n\nText"
+
+
 def test_repeated_branches_of_a_site_go(spark):
     page = "<body><div class=top>Welcome to our site</div><div class=body><p>Story {0} is here</p><p>and more {0}</p></div><div class=end>All rights reserved</div>"
     rows = [(f"http://a.org/{i}", page.format(i)) for i in range(30)] + [("http://b.org/1", page.format(1))]

@@ -49,7 +49,8 @@ def _window_hashes(words: Column, width: int) -> Column:
         every = F.transform(F.sequence(F.lit(1), last), lambda i: F.xxhash64(F.slice(words, i, width)))
         return F.when(last >= 1, every)
 
-    return let(words, hashes)
+    # each word is hashed once, not once for every window that holds it
+    return let(F.transform(words, lambda w: F.xxhash64(w)), hashes)
 
 
 def benchmark_windows(items: DataFrame, item_id: str, text: str, width: int) -> DataFrame:
@@ -91,7 +92,7 @@ def benchmark_windows(items: DataFrame, item_id: str, text: str, width: int) ->
     short = plain.where(F.size("words") < width).select(
         "item",
         F.lit(0).alias("place"),
-        F.xxhash64("small").alias("window"),
+        F.xxhash64(F.transform("small", lambda w: F.xxhash64(w))).alias("window"),
         none,
         F.lit(True).alias("plain"),
         F.lit(True).alias("whole"),

@@ -129,6 +129,11 @@ def read_blocks(page: str | None) -> list[tuple[str, str, str, bool]]:
     return blocks
 
 
+def article_blocks(blocks: list[tuple[str, str, str, bool]]) -> list[tuple[str, str, str, bool]]:
+    """The blocks within an article if the page marks one, else all."""
+    return [b for b in blocks if b[3]] or blocks
+
+
 def _key(value: str) -> int:
     return xxhash.xxh64_intdigest(value.encode("utf-8", "surrogatepass")) >> 1
 
@@ -144,22 +149,24 @@ def template_paths(pages: DataFrame, url: str = "url", page: str = "html", limit
 
     With m pages that have a path, a text that n of them hold has an entropy of log n / log m.
     A path's importance is ``content_weight`` times one minus the mean entropy of its texts,
-    plus the rest times the entropy of its arrangements.  Pages with the same HTML count
-    once, and paths of fewer than ``min_pages`` pages are never low.
+    plus the rest times the entropy of its arrangements.  Pages with the same
+    article text count once, whatever adverts and menus surround it, and paths of fewer than ``min_pages`` pages are never low.
     """
 
-    @F.pandas_udf("array<struct<path:long,kind:int,feature:long>>")
-    def features(pages: pd.Series) -> pd.Series:
-        out = []
+    @F.pandas_udf("key long, found array<struct<path:long,kind:int,feature:long>>")
+    def features(pages: pd.Series) -> pd.DataFrame:
+        keys, out = [], []
         for value in pages:
             found = set()
-            for path, arrangement, text, _ in read_blocks(value):
+            blocks = read_blocks(value)
+            keys.append(_key("\n".join(b[2] for b in article_blocks(blocks))))
+            for path, arrangement, text, _ in blocks:
                 key = _key(path)
                 found |= {(key, 0, 0), (key, 1, _key(text)), (key, 2, _key(arrangement))}
             out.append([dict(path=a, kind=b, feature=c) for a, b, c in sorted(found)])
-        return pd.Series(out)
+        return pd.DataFrame({"key": pd.Series(keys, dtype="int64"), "found": pd.Series(out, dtype=object)})
 
-    distinct = pages.select(host_of(F.col(url)).alias("host"), F.xxhash64(page).alias("key"), features(F.col(page)).alias("found"))
+    distinct = pages.select(host_of(F.col(url)).alias("host"), features(F.col(page)).alias("read")).select("host", "read.*")
     counts = (
         distinct.select("host", "key", F.explode("found").alias("f"))
         .select("host", "key", "f.*")
@@ -204,9 +211,7 @@ def main_text(pages: DataFrame, url: str = "url", page: str = "html", **options)
     def extract(pages: pd.Series, paths: pd.Series) -> pd.Series:
         out = []
         for value, low in zip(pages, paths):
-            blocks = read_blocks(value)
-            if any(b[3] for b in blocks):
-                blocks = [b for b in blocks if b[3]]
+            blocks = article_blocks(read_blocks(value))
             if low is not None and len(low):
                 low = set(np.asarray(low).tolist())
                 blocks = [b for b in blocks if _key(b[0]) not in low]

@@ -161,6 +161,14 @@ def test_repeated_branches_of_a_site_go(spark):
     assert got["http://b.org/1"].startswith("Welcome")  # one page tells nothing about its site
 
 
+def test_copies_of_an_article_under_other_adverts_keep_it(spark):
+    page = "<body><nav>Menu {0}</nav><div class=ad>Buy {0}</div><div class=body><p>One story</p><p>told often</p></div></body>"
+    marked = "<body><div>Offer {0}</div><article><p>One story</p><p>told often</p></article></body>"
+    rows = [(f"http://{host}/{i}", html.format(i)) for host, html in (("a.org", page), ("b.org", marked)) for i in range(40)]
+    got = pages.main_text(spark.createDataFrame(rows, "url string, html string")).select("text").distinct().collect()
+    assert [r["text"] for r in got] == ["One story\n\ntold often"]
+
+
 @pytest.fixture(scope="module")
 def ranks():
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")

@@ -153,23 +153,23 @@ def template_paths(pages: DataFrame, url: str = "url", page: str = "html", limit
     article text count once, whatever adverts and menus surround it, and paths of fewer than ``min_pages`` pages are never low.
     """
 
-    @F.pandas_udf("key long, found array<struct<path:long,kind:int,feature:long>>")
-    def features(pages: pd.Series) -> pd.DataFrame:
-        keys, out = [], []
+    @F.pandas_udf("array<struct<key:long,path:long,kind:int,feature:long>>")
+    def features(pages: pd.Series) -> pd.Series:
+        out = []
         for value in pages:
             found = set()
             blocks = read_blocks(value)
-            keys.append(_key("\n".join(b[2] for b in article_blocks(blocks))))
+            same = _key("\n".join(b[2] for b in article_blocks(blocks)))
             for path, arrangement, text, _ in blocks:
                 key = _key(path)
                 found |= {(key, 0, 0), (key, 1, _key(text)), (key, 2, _key(arrangement))}
-            out.append([dict(path=a, kind=b, feature=c) for a, b, c in sorted(found)])
-        return pd.DataFrame({"key": pd.Series(keys, dtype="int64"), "found": pd.Series(out, dtype=object)})
+            out.append([dict(key=same, path=a, kind=b, feature=c) for a, b, c in sorted(found)])
+        return pd.Series(out)
 
-    distinct = pages.select(host_of(F.col(url)).alias("host"), features(F.col(page)).alias("read")).select("host", "read.*")
+    distinct = pages.select(host_of(F.col(url)).alias("host"), features(F.col(page)).alias("found"))
     counts = (
-        distinct.select("host", "key", F.explode("found").alias("f"))
-        .select("host", "key", "f.*")
+        distinct.select("host", F.explode("found").alias("f"))
+        .select("host", "f.*")
         .distinct()
         .groupBy("host", "path", "kind", "feature")
         .agg(F.count("*").alias("n"))

@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tablelearn.llm import language, lines, packing, pages, quality, simhash, templates, urls
+from tablelearn.llm import language, lines, packing, pages, phrases, quality, simhash, templates, token_files, urls
+from tablelearn.session import run_folder
 from tablelearn.sources.folder import table_path
 
 #: Hosts and path starts whose pages are known to be wanted or not.
@@ -88,3 +89,16 @@ def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame
 def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents hold which benchmark items, also with other numbers or names."""
     return templates.leaked_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def stored_token_ids(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Every document's place and a checksum of its ids, read back from token files."""
+    vocabulary = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    out = run_folder(spark, "token_files")
+    token_files.write_token_files(_table(spark, folder, "documents"), vocabulary, out)
+    return token_files.read_token_files(spark, out).select("doc_id", "start", "n_tokens", F.crc32("tokens").alias("ids_crc32"))
+
+
+def top_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 best phrases of two or three words of each language."""
+    return phrases.mine_phrases(_table(spark, folder, "documents"))

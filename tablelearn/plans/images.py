@@ -8,8 +8,6 @@ the table read back, so downstream work never depends on the lineage that produc
 
 from __future__ import annotations
 
-import zlib
-
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -141,15 +139,23 @@ def image_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 def image_upsert(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
     """Merge training deliveries into a table keyed by image_id (latest delivery wins).
 
-    ``table`` is the folder of the target, a new one by default.  Each data folder is one
-    batch of it, so merging a folder again changes nothing.
+    ``table`` is the folder of the target, a new one by default.  A delivery is known by the
+    versions in it, so merging it again changes nothing, and another one adds to the table also
+    when it comes through the same folder.
     """
     train = read_images(spark, table_path(folder, "digit_train"))
     table = table or run_folder(spark, "image_upsert")
-    upsert_latest(train, zlib.crc32(folder.encode()), table)
+    upsert_latest(train, delivery_id(train), table)
     return read_store(spark, table)
 
 
+def delivery_id(df: DataFrame) -> int:
+    """A number for the versions in ``df``, the same in any order and however often they repeat."""
+    versions = df.select(F.xxhash64("image_id", "ingested_at").alias("version")).distinct()
+    total = versions.agg(F.sum(F.col("version").cast("decimal(38,0)"))).first()[0]
+    return int(total or 0) % 2**62
+
+
 def current_clean(spark: SparkSession, folder: str) -> DataFrame:
     """Clean current images of both deliveries, computed lazily (no written tables)."""
     return img.clean(img.current_images(deliveries(spark, folder)))

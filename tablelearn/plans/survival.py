@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelearn.functions.hashing import unit_hash
+from tablelearn.operators import cox
 from tablelearn.operators import survival as sv
 from tablelearn.session import run_folder
 from tablelearn.sources.folder import table_path
@@ -49,6 +50,12 @@ def survival_curve(spark: SparkSession, folder: str) -> DataFrame:
     return sv.survival_curve(records(spark, folder), run_folder(spark, "survival_curve"))
 
 
+def survival_cox_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How each covariate changes the risk of the event, without assuming a distribution."""
+    valid = sv.survival_table(records(spark, folder)).where(cox.finite("duration", "x1", "x2"))
+    return cox.cox_table(spark, cox.cox_fit(valid))
+
+
 def aft_parameters(spark: SparkSession, folder: str) -> DataFrame:
     table, fit = fitted(spark, folder)
     table.unpersist()

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -32,3 +32,12 @@ def run_folder(spark: SparkSession, name: str) -> str:
 def fixed_folder(spark: SparkSession, name: str) -> str:
     """A stable folder for ``name`` that reruns reuse (and overwrite)."""
     return f"{checkpoint_root(spark)}/tablelearn/{name}"
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and read it back.
+
+    Later steps then survive lost executors and do not repeat the work above.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()

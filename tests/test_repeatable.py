@@ -55,3 +55,13 @@ def test_kmeans_from_vectors_and_too_few_steps(spark):
     assert km.kmeans_fit(split, ("x1", "x2"), k=3).centres == km.kmeans_fit(points, k=3).centres
     with pytest.raises(RuntimeError):
         km.polish(km.distinct_points(points, ("x", "y")), ("x", "y"), [(0.0, 0.0), (0.1, 0.1), (0.0, 0.2)], max_iter=1)
+
+
+def test_deliveries_through_one_folder_all_stay(spark, scratch, sf001):
+    delivered = spark.read.parquet(f"{sf001}/digit_train.parquet")
+    want = {r["image_id"]: r["at"] for r in delivered.groupBy("image_id").agg(F.max("ingested_at").alias("at")).collect()}
+    half = F.pmod(F.xxhash64("image_id", "ingested_at"), F.lit(2))
+    for part in (0, 1, 1, 0):
+        delivered.where(half == part).write.mode("overwrite").parquet(f"{scratch}/in/digit_train.parquet")
+        merged = images.image_upsert(spark, f"{scratch}/in", f"{scratch}/table")
+    assert {r["image_id"]: r["ingested_at"] for r in merged.select("image_id", "ingested_at").collect()} == want

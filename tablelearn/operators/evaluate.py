@@ -15,11 +15,14 @@ Each is a double in [0, 100], null when its divisor is 0.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablelearn.functions.hashing import unit_hash
+
 DIGITS = tuple(range(10))
 
 
@@ -166,3 +169,37 @@ def confusion_matrix(
             F.count_if(F.col(predicted) == F.col(label)).cast("bigint").alias("correct"),
         ]
     return scored.groupBy(label).agg(*totals, *cells).orderBy(label)
+
+
+def poisson_count(u: Column) -> Column:
+    """The least k for which a Poisson variable of mean 1 is at most k with a probability over ``u``."""
+    reached, steps = 0.0, F.lit(0)
+    for k in range(14):  # beyond, the probability is 1 to 32 bits
+        reached += math.exp(-1) / math.factorial(k)
+        steps = steps + (u >= F.lit(reached)).cast("int")
+    return steps
+
+
+def accuracy_intervals(scored: DataFrame, cluster: str, resamples: int = 1000) -> DataFrame:
+    """``label``, ``scored``, ``accuracy`` and its 95% interval (``lower``, ``upper``), in percent.
+
+    ``scored`` has ``label``, ``correct`` (boolean) and ``cluster``: rows of one cluster are alike
+    and are resampled together (nulls are one cluster).  Every cluster counts a number of times in
+    each resample that a hash of its id draws, so one pass makes all resamples, and reruns agree.
+    """
+    sums = [F.sum(c).alias(c) for c in ("scored", "correct")]
+    by_label = scored.groupBy(cluster, "label").agg(F.count("*").alias("scored"), F.count_if("correct").alias("correct"))
+    labels = by_label.groupBy(cluster).agg(F.collect_list(F.struct("label", "scored", "correct")).alias("labels"))
+    name = F.coalesce(F.col(cluster).cast("string"), F.lit("null"))
+    drawn = labels.select("labels", name.alias("name"), F.explode(F.sequence(F.lit(1), F.lit(resamples))).alias("r"))
+    drawn = drawn.withColumn("times", poisson_count(unit_hash(F.col("r").cast("string"), "name"))).where("times > 0")
+    drawn = drawn.select("r", "times", F.inline("labels"))
+    drawn = drawn.groupBy("r", "label").agg(*[F.sum(F.col(c) * F.col("times")).alias(c) for c in ("scored", "correct")])
+    share = F.lit(100.0) * F.col("correct") / F.col("scored")
+    found = drawn.groupBy("label").agg(F.sort_array(F.collect_list(share)).alias("found"))  # one number a resample
+
+    def least(per_mille: int) -> Column:
+        return F.element_at("found", F.ceil(F.size("found") * per_mille / F.lit(1000)).cast("int"))
+
+    total = by_label.groupBy("label").agg(*sums).select("label", "scored", share.alias("accuracy"))
+    return total.join(found, "label", "left").select("label", "scored", "accuracy", least(25).alias("lower"), least(975).alias("upper"))

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from tablelearn.functions.predictions import stand_in_prediction
 from tablelearn.operators import evaluate as ev
-from tablelearn.plans.images import clean_status, scorable_test
+from tablelearn.plans.images import STATUS_COLUMNS, clean_status, scorable_test
+from tablelearn.plans.sql_common import CLEAN_BOTH, PIXELS_USABLE, STAND_IN, current, unit_hash
 
 
 def training_labels(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,14 +91,14 @@ def writer_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     return ev.accuracy_by(scored, "writer_id")
 
 
-# -- reference SQL (DuckDB dialect), read by tests ---------------------------------------
+def accuracy_interval(spark: SparkSession, folder: str) -> DataFrame:
+    """Each digit's held-out accuracy with a 95% interval, as scans of one writer are alike."""
+    clean = clean_status(spark, folder, "test", STATUS_COLUMNS + ("writer_id",))
+    correct = stand_in_prediction(F.col("label"), F.col("image_id")) == F.col("label")
+    return ev.accuracy_intervals(clean.select("label", "writer_id", correct.alias("correct")), "writer_id")
 
-from tablelearn.plans.sql_common import (  # noqa: E402
-    CLEAN_BOTH,
-    PIXELS_USABLE,
-    STAND_IN,
-    current,
-)
+
+# -- reference SQL (DuckDB dialect), read by tests ---------------------------------------
 
 _SCORED = f"""
 known AS (SELECT DISTINCT label FROM ({CLEAN_BOTH}) WHERE split = 'train'),
@@ -153,3 +154,23 @@ FROM scored GROUP BY writer_id"""
 CONFUSION_MATRIX_SQL = f"""WITH {_SCORED}
 SELECT label, {", ".join(f"count(*) FILTER (WHERE predicted_label = {d})::BIGINT AS pred_{d}" for d in range(10))}
 FROM scored GROUP BY label ORDER BY label"""
+
+_DRAWN = unit_hash("CAST(r AS VARCHAR)", "coalesce(CAST(writer_id AS VARCHAR), 'null')")
+
+ACCURACY_INTERVAL_SQL = f"""
+WITH scored AS (
+  SELECT label, writer_id, {STAND_IN} = label AS correct
+  FROM {current('digit_test')} WHERE label BETWEEN 0 AND 9 AND {PIXELS_USABLE}),
+reached AS (
+  SELECT k, sum(exp(-1) / factorial(CAST(k AS INTEGER))) OVER (ORDER BY k) AS p FROM range(14) t(k)),
+writers AS (
+  SELECT writer_id, r, (SELECT count(*) FROM reached WHERE p <= u) AS times
+  FROM (SELECT writer_id, r, {_DRAWN} AS u FROM (SELECT DISTINCT writer_id FROM scored), range(1, 1001) t(r))),
+resampled AS (
+  SELECT r, label, 100.0 * sum(times) FILTER (WHERE correct) / sum(times) AS accuracy
+  FROM scored JOIN writers ON scored.writer_id IS NOT DISTINCT FROM writers.writer_id
+  WHERE times > 0 GROUP BY r, label),
+found AS (SELECT label, list_sort(list(coalesce(accuracy, 0))) AS a FROM resampled GROUP BY label)
+SELECT label, count(*) AS scored, 100.0 * count(*) FILTER (WHERE correct) / count(*) AS accuracy,
+       any_value(a[(len(a) * 25 + 999) // 1000]) AS lower, any_value(a[(len(a) * 975 + 999) // 1000]) AS upper
+FROM scored LEFT JOIN found USING (label) GROUP BY label"""

@@ -13,16 +13,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelearn.functions.hashing import unit_hash
 from tablelearn.functions.validation import VALID
 from tablelearn.operators import images as img
 from tablelearn.operators.features import binarized, as_doubles, feature_columns
 from tablelearn.operators.labels import decode_labels, index_labels, label_vocabulary
+from tablelearn.operators.sampling import balanced_sample
 from tablelearn.operators.sampling import bernoulli_sample as seeded_sample
 from tablelearn.operators.sampling import key_sample_predicate, sample_split
 from tablelearn.operators.tables import preview
 from tablelearn.operators.versions import current_versions, version_report
-from tablelearn.session import run_folder
+from tablelearn.plans.sql_common import CLEAN_BOTH, CURRENT_BOTH, PIXEL_LIST, PIXELS_USABLE, VERDICT, current, unit_hash
+from tablelearn.session import run_folder, stored
 from tablelearn.sources.folder import table_path
 from tablelearn.streaming.store import read_store, upsert_latest
 from tablelearn.sources.images import read_deliveries, read_images
@@ -194,6 +195,12 @@ def bernoulli_sample(spark: SparkSession, folder: str, fraction: float = 0.2, se
     )
 
 
+def writer_balanced_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Exactly a fifth of the clean training images, each writer as likely as any other."""
+    clean = stored(clean_status(spark, folder, "train", STATUS_COLUMNS + ("writer_id",)).select("image_id", "writer_id", "label"))
+    return balanced_sample(clean, clean.count() // 5, "writer_id", "image_id")
+
+
 def feature_columns_table(spark: SparkSession, folder: str) -> DataFrame:
     """(position, column) of the pixel features of the training schema."""
     schema = spark.read.parquet(table_path(folder, "digit_train")).schema
@@ -256,16 +263,6 @@ def decode_test_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- reference SQL (DuckDB dialect), read by tests ---------------------------------------
 
-from tablelearn.plans.sql_common import (  # noqa: E402
-    CLEAN_BOTH,
-    CURRENT_BOTH,
-    PIXEL_LIST,
-    PIXELS_USABLE,
-    VERDICT,
-    current,
-    unit_hash,
-)
-
 IMAGE_VALIDATION_COUNTS_SQL = f"""
 SELECT split, verdict, count(*)::BIGINT AS images
 FROM (SELECT split, {VERDICT} AS verdict FROM ({CURRENT_BOTH}))
@@ -368,3 +365,11 @@ WITH vocab AS ({_VOCABULARY})
 SELECT t.image_id, v.label_index, v.label AS decoded_label
 FROM ({CLEAN_BOTH}) t JOIN vocab v ON t.label = v.label
 WHERE t.split = 'test'"""
+
+WRITER_BALANCED_SAMPLE_SQL = f"""
+WITH clean AS (
+  SELECT image_id, writer_id, label, 1 / count(*) OVER (PARTITION BY writer_id) AS weight
+  FROM ({CLEAN_BOTH}) WHERE split = 'train')
+SELECT * FROM clean
+ORDER BY -ln(({unit_hash("'draw'", 'image_id')} * 4294967296 + 1) / 4294967296) / weight, image_id
+LIMIT (SELECT count(*) // 5 FROM clean)"""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tablelearn.operators import cluster as km
 from tablelearn.operators import points as pts
+from tablelearn.operators.density import density_clusters
 from tablelearn.operators.tables import preview
 from tablelearn.session import run_folder
 from tablelearn.sources.folder import table_path
@@ -21,6 +22,8 @@ from tablelearn.sources.points import read_point_lines, read_probe_points
 K = 3
 MAX_ITER = 2000
 SWEEP = (2, 3, 4, 5, 6)
+#: Points this close are near each other; a point with this share of all points near it is dense.
+NEAR, DENSE_SHARE = 2.05, 0.015
 
 
 def lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,6 +99,11 @@ def kmeans_silhouette_sample(spark: SparkSession, folder: str) -> DataFrame:
     return km.silhouette_sweep(spark, point_parse(spark, folder), SWEEP, ("x", "y"), MAX_ITER)
 
 
+def point_density_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Dense groups of the parsed points, and the strays between them."""
+    return density_clusters(point_parse(spark, folder), NEAR, DENSE_SHARE)
+
+
 def point_kmeans_job(spark: SparkSession, folder: str) -> DataFrame:
     """Parse, quarantine, preview, cluster, cost and assign probes; reports are written.
 

@@ -30,6 +30,8 @@ CASES = [
     ("confusion_long", evaluation.confusion_long, evaluation.CONFUSION_LONG_SQL, False),
     ("confusion_matrix", evaluation.confusion_matrix, evaluation.CONFUSION_MATRIX_SQL, True),
     ("writer_accuracy", evaluation.writer_accuracy, evaluation.WRITER_ACCURACY_SQL, False),
+    ("accuracy_interval", evaluation.accuracy_interval, evaluation.ACCURACY_INTERVAL_SQL, False),
+    ("writer_balanced_sample", images.writer_balanced_sample, images.WRITER_BALANCED_SAMPLE_SQL, False),
     ("relabel_pairs", images.relabel_pairs, images.RELABEL_PAIRS_SQL, False),
     ("point_parse", points.point_parse, points.POINT_PARSE_SQL, False),
     ("point_rejects", points.point_rejects, points.POINT_REJECTS_SQL, False),

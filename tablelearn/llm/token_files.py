@@ -15,6 +15,7 @@ import json
 import os
 import re
 import uuid
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -28,9 +29,17 @@ BLOCK = 64
 #: Tokens that one task reads back at a time.
 PART = 16_000_000
 #: Words whose ids a task remembers.
-REMEMBERED = 500_000
+REMEMBERED = 1_000_000
 #: A single space between two words; byte-level vocabularies always start a token there.
 GAP = re.compile(r"(?<=\S) (?=\S)")
+#: White space next to a space; texts without it can be split at every space.
+WIDE = re.compile(r" \s|\s ")
+#: Marks that often follow a word.
+MARKS = ".,;:!?"
+#: Byte-level vocabularies write printable bytes as they are and number the others from 256 on.
+PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_NAMES = {byte: 256 + n for n, byte in enumerate(b for b in range(256) if b not in PRINTABLE)}
+SPACE = chr(BYTE_NAMES[32])
 
 
 class EliasFano(NamedTuple):
@@ -88,27 +97,60 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.dtype = f"<u{width}"
         self.known: dict[str, bytes] = {}
-
-    def ids(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch(texts, add_special_tokens=False)
-        return [np.array(e.ids, self.dtype).tobytes() for e in found]
+        self.marks = lru_cache(maxsize=1000)(self.ids)
+        self.stored = [i.to_bytes(width, "little") for i in range(self.tokenizer.get_vocab_size())]
+
+    def ids(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
+
+    def learn(self, words: list[str]) -> None:
+        """Remember the ids of ``words`` that each follow a space.
+
+        Letters are one unit of such vocabularies, and so are the marks after them.  They go
+        straight to the merges; all other words are encoded in one call.
+        """
+        merge, known, rest = self.tokenizer.model.tokenize, self.known, []
+        for word in words:
+            letters = word.rstrip(MARKS)
+            if not letters.isalpha():
+                rest.append(word)
+                continue
+            if letters not in known:
+                spelled = letters if letters.isascii() else letters.encode().decode("latin-1").translate(BYTE_NAMES)
+                known[letters] = b"".join([self.stored[t.id] for t in merge(SPACE + spelled)])
+            if len(letters) < len(word):
+                known[word] = known[letters] + self.marks(word[len(letters) :])
+        found = self.tokenizer.encode(" " + " ".join(rest), add_special_tokens=False) if rest else None
+        if found:
+            ids = np.array(found.ids, self.dtype)
+            starts = np.fromiter((start for start, _ in found.offsets), np.int64, len(ids))
+            places = np.cumsum([0, *[len(word) + 1 for word in rest]])
+            cuts = (np.searchsorted(starts, places) * ids.itemsize).tolist()
+            stored = ids.tobytes()
+            known.update(zip(rest, [stored[a:b] for a, b in zip(cuts, cuts[1:])]))
 
     def encode(self, text: str) -> bytes:
         if not self.by_word:
-            return self.ids([text])[0]
-        first, *rest = GAP.split(text)
-        words = [first, *[" " + word for word in rest]]
+            return self.ids(text)
+        first, *words = GAP.split(text) if text[:1] == " " or text[-1:] == " " or WIDE.search(text) else text.split(" ")
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        new = list(set(words) - self.known.keys())
-        self.known.update(zip(new, self.ids(new)))
-        found = b"".join(map(self.known.__getitem__, words))
+        new = list(set(words).difference(self.known))
+        if new:
+            self.learn(new)
+        found = self.ids(first) + b"".join(map(self.known.__getitem__, words))
         for word in new:
             if len(word) > 1000:  # such as a page of line breaks
                 del self.known[word]
         return found
 
 
+@lru_cache(maxsize=1)
+def encoder(vocabulary: str, width: int) -> Encoder:
+    """One for all tasks of a Python worker, which so learns each word once."""
+    return Encoder(vocabulary, width)
+
+
 def open_folder(path: str) -> tuple[fs.FileSystem, str]:
     """The file system of ``path`` and the path in it."""
     return fs.FileSystem.from_uri(re.sub(r"^file:/+", "/", path))
@@ -213,12 +255,12 @@ def write_token_files(docs: DataFrame, vocabulary_file: str, folder: str, end_to
     open_folder(folder)[0].create_dir(open_folder(folder)[1])
 
     def run(frames):
-        encoder, end, part = Encoder(shared.value, width), end_token.to_bytes(width, "little"), None
+        encode, end = encoder(shared.value, width).encode, end_token.to_bytes(width, "little")
 
         def documents(frame):
             while frame is not None:
                 for key, known, text in zip(frame["doc_id"].tolist(), frame["known"], frame["text"]):
-                    yield key if known else None, encoder.encode(text) + end
+                    yield key if known else None, encode(text) + end
                 frame = next(frames, None)
 
         first = next((f for f in frames if len(f)), None)

@@ -7,7 +7,7 @@ one on the border turns out frequent, longer phrases may have been missed; anoth
 those that it makes possible, until the border holds nothing frequent.
 
 What was proposed is kept as a field of bits, one for a hash of each phrase.  Two phrases that
-share a bit only cost some more counting; all counts are exact.
+share a bit only cost some more counting; the counts in the result are exact.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ LOWER = bytes.maketrans(
     string.ascii_uppercase.encode() + BREAKS, string.ascii_lowercase.encode() + BREAK * len(BREAKS)
 )
 #: Words counted at a time in a task.
-WINDOW = 2_000_000
+WINDOW = 1_000_000
 #: Fewest and most bits that remember what was proposed (2^27 bits are 16 MB).
 LEAST_BITS, MOST_BITS = 20, 27
 #: Odd multipliers that spread the bits of a hash.
@@ -85,16 +85,17 @@ def sequences(ids: np.ndarray, hashes: np.ndarray, most: int, bits: np.ndarray |
         unit[at] = place + 1
 
 
-def count_sequences(docs: DataFrame, most: int, bits: np.ndarray | None = None, counted: np.ndarray | None = None) -> DataFrame:
+def count_sequences(
+    docs: DataFrame, most: int, bits: np.ndarray | None = None, counted: np.ndarray | None = None, named: bool = False
+) -> DataFrame:
     """Counts of word sequences in ``docs`` (``lang``, ``text``), not yet added up over tasks.
 
-    ``lang``, ``words`` (how many), ``phrase``, ``hash`` and ``n``; see ``sequences`` for ``bits``
-    and ``counted``.  Without ``bits``, only hashes and counts are given.  The first pass with
-    ``bits`` adds a row of 0 words with the number of all words.
+    ``words`` (how many), ``hash`` and ``n``; see ``sequences`` for ``bits`` and ``counted``.
+    With ``named``, only sequences in ``bits`` are counted, with their ``lang`` and ``phrase``, and
+    a row of 0 words has the number of all words of a language.
     """
     shared = docs.sparkSession.sparkContext.broadcast((bits, counted))  # 2^MOST_BITS bits each at most
-    named = bits is not None
-    columns = ["lang", "words", "phrase", "hash", "n"]
+    columns = ["words", "lang", "phrase", "n"] if named else ["words", "hash", "n"]
 
     def run(frames):
         import xxhash
@@ -107,11 +108,16 @@ def count_sequences(docs: DataFrame, most: int, bits: np.ndarray | None = None,
 
         def results():
             for words_in, parts, found, n in sequences(np.concatenate(held), hashes, most, bits, counted):
-                for at in range(0, len(n), 100_000):
-                    rows = parts[at : at + 100_000].tolist()
-                    frame = pd.DataFrame({"words": words_in, "hash": found[at : at + 100_000].view(np.int64), "n": n[at : at + 100_000]})
-                    frame["lang"] = [names[row[0]][0] for row in rows] if named else None
-                    frame["phrase"] = [b" ".join([names[i][1] for i in row]).decode() for row in rows] if named else None
+                if named:
+                    frequent = holds(bits, found)
+                    parts, found, n = parts[frequent], found[frequent], n[frequent]
+                for at in range(0, len(n), 50_000):
+                    some = slice(at, at + 50_000)
+                    frame = pd.DataFrame({"words": words_in, "hash": found[some].view(np.int64), "n": n[some]})
+                    if named:
+                        rows = parts[some].tolist()
+                        frame["lang"] = [names[row[0]][0] for row in rows]
+                        frame["phrase"] = [b" ".join([names[i][1] for i in row]).decode() for row in rows]
                     yield frame[columns]
 
         for frame in itertools.chain(frames, [None]):
@@ -123,53 +129,70 @@ def count_sequences(docs: DataFrame, most: int, bits: np.ndarray | None = None,
                 totals[lang] = totals.get(lang, 0) + int(np.count_nonzero(ids))
                 held.append(ids)
                 size += len(ids)
-            if held and (size >= WINDOW or frame is None):
-                new = [xxhash.xxh64_intdigest(lang.encode() + b" " + word) for lang, word in names[len(hashes) :]]
-                hashes = np.append(hashes, np.array(new, np.uint64))
-                yield from results()
-                held, size = [], 0
-                if len(names) > WINDOW:
-                    names, words, hashes = names[:1], {}, hashes[:1]
-        if named and counted is None and totals:
-            yield pd.DataFrame([(lang, 0, "", 0, n) for lang, n in totals.items()], columns=columns)
+                if size >= WINDOW:
+                    hashes = hashed(names, hashes, xxhash.xxh64_intdigest)
+                    yield from results()
+                    held, size = [], 0
+                    if len(names) > WINDOW // 2:
+                        names, words, hashes = names[:1], {}, hashes[:1]
+        if held:
+            hashes = hashed(names, hashes, xxhash.xxh64_intdigest)
+            yield from results()
+        if named and totals:
+            yield pd.DataFrame([(0, lang, "", n) for lang, n in totals.items()], columns=columns)
+
+    schema = "words int, lang string, phrase string, n long" if named else "words int, hash long, n long"
+    return docs.select("lang", "text").mapInPandas(run, schema)
 
-    return docs.select("lang", "text").mapInPandas(run, "lang string, words int, phrase string, hash long, n long")
+
+def hashed(names: list[tuple[str, bytes]], hashes: np.ndarray, digest) -> np.ndarray:
+    """``hashes`` with those of the names that came after."""
+    new = [digest(lang.encode() + b" " + word) for lang, word in names[len(hashes) :]]
+    return np.append(hashes, np.array(new, np.uint64))
 
 
 def bit_field(hashes: DataFrame, bits: int) -> np.ndarray:
     """A field of 2^``bits`` bits with those of the column ``hash`` set."""
-    place = F.shiftrightunsigned("hash", 64 - bits)
-    found = hashes.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("word")).agg(F.expr("bit_or(shiftleft(1L, cast(place & 63 as int)))").alias("set"))
-    rows = found.toPandas()  # one row for 64 bits at most
-    field = np.zeros(2**bits // 64, np.int64)
-    field[rows["word"].to_numpy(np.int64)] = rows["set"].to_numpy(np.int64)
-    return field.view(np.uint8)
+    part = max(bits - 6, 3)  # the field comes in up to 64 parts
+
+    def mark(places: pd.DataFrame) -> pd.DataFrame:
+        field = np.zeros(2**part, bool)
+        field[places["place"].to_numpy(np.int64) & (2**part - 1)] = True
+        return pd.DataFrame({"part": [int(places["place"].iloc[0]) >> part], "bits": [np.packbits(field, bitorder="little").tobytes()]})
 
+    place = F.shiftrightunsigned("hash", 64 - bits).alias("place")
+    field = np.zeros(2**bits // 8, np.uint8)
+    for row in hashes.select(place).groupBy(F.shiftright("place", part)).applyInPandas(mark, "part long, bits binary").collect():
+        field[row["part"] * 2**part // 8 :][: 2**part // 8] = np.frombuffer(row["bits"], np.uint8)
+    return field
 
-def frequent_sequences(docs: DataFrame, min_count: int, most: int, share: int = 8) -> DataFrame:
+
+def frequent_sequences(docs: DataFrame, min_count: int, most: int, share: int = 16) -> DataFrame:
     """``lang``, ``words``, ``phrase`` and exact ``n`` of every sequence of up to ``most`` words
     that occurs ``min_count`` times in a language, and a row of 0 words with all its words.
 
-    One document in ``share``, chosen by a hash of its text, proposes phrases.
+    One document in ``share``, chosen by a hash of its text, proposes phrases.  Counts are added
+    up by hash until no more phrases can be frequent; those that are get their names and their
+    own counts in the last pass, where phrases with equal hashes part.
     """
+
+    def frequent(found: DataFrame, least: int) -> DataFrame:
+        sums = found.groupBy("words", "hash").agg(F.sum("n").alias("n"))
+        return settled(sums.where(F.col("n") >= least).select("words", "hash"))
+
     sample = docs.where(F.pmod(F.xxhash64("text"), F.lit(share)) == 0)
-    proposed = settled(
-        count_sequences(sample, most).groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= max(2, min_count // (2 * share))).select("hash")
-    )
-    size = min(max((8 * proposed.count()).bit_length(), LEAST_BITS), MOST_BITS)
-    bits, counted, passes = bit_field(proposed, size), None, []
+    proposed = frequent(count_sequences(sample, most), max(2, min_count // (2 * share)))
+    size = min(max((16 * proposed.count()).bit_length(), LEAST_BITS), MOST_BITS)
+    bits, counted, names = bit_field(proposed, size), None, np.zeros(2**size // 8, np.uint8)
     while True:
-        sums = count_sequences(docs, most, bits, counted).groupBy("lang", "words", "phrase")
-        sums = sums.agg(F.sum("n").alias("n"), F.first("hash").alias("hash"))
-        passes.append(settled(sums.where((F.col("n") >= min_count) | (F.col("words") == 0))))
-        border = bit_field(passes[-1].where(f"words between 1 and {most - 1}"), size)
+        found = frequent(count_sequences(docs, most, bits, counted), min_count)
+        names |= bit_field(found, size)
+        border = bit_field(found.where(F.col("words") < most), size)
         if not (border & ~bits).any():
             break
         bits, counted = bits | border, bits
-    found = passes[0]
-    for more in passes[1:]:
-        found = found.union(more)
-    return found.drop("hash")
+    sums = count_sequences(docs, most, names, named=True).groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n"))
+    return sums.where((F.col("n") >= min_count) | (F.col("words") == 0))
 
 
 def part(first: int | F.Column, count: int | F.Column) -> F.Column:

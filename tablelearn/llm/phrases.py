@@ -107,17 +107,23 @@ def count_sequences(
         hashes, held, size = np.zeros(1, np.uint64), [], 0
 
         def results():
+            # frequent phrases hold frequent words only, and single words come first
+            text, langs = np.empty(len(names), object), np.empty(len(names), object)
             for words_in, parts, found, n in sequences(np.concatenate(held), hashes, most, bits, counted):
                 if named:
                     frequent = holds(bits, found)
-                    parts, found, n = parts[frequent], found[frequent], n[frequent]
+                    parts, n = parts[frequent], n[frequent]
+                    if words_in == 1:
+                        some = [names[i] for i in parts[:, 0]]
+                        langs[parts[:, 0]], text[parts[:, 0]] = [lang for lang, _ in some], [word.decode() for _, word in some]
                 for at in range(0, len(n), 50_000):
-                    some = slice(at, at + 50_000)
-                    frame = pd.DataFrame({"words": words_in, "hash": found[some].view(np.int64), "n": n[some]})
+                    rows = slice(at, at + 50_000)
+                    frame = pd.DataFrame({"words": words_in, "n": n[rows]})
                     if named:
-                        rows = parts[some].tolist()
-                        frame["lang"] = [names[row[0]][0] for row in rows]
-                        frame["phrase"] = [b" ".join([names[i][1] for i in row]).decode() for row in rows]
+                        first, *more = parts[rows].T
+                        frame["lang"], frame["phrase"] = langs[first], sum((" " + text[word] for word in more), text[first])
+                    else:
+                        frame["hash"] = found[rows].view(np.int64)
                     yield frame[columns]
 
         for frame in itertools.chain(frames, [None]):

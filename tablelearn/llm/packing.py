@@ -8,6 +8,7 @@ squared fills.  That makes full sequences fuller and empties others.
 from __future__ import annotations
 
 import base64
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -17,18 +18,35 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 #: How byte-level BPE vocabularies cut a text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+LONG_SPACE = re.compile(r"\s{10000,}")
 #: Tokens that are packed together; a task holds this many at a time.
 WINDOW = 8_000_000
 
 
 @lru_cache(maxsize=4)
-def encoder(ranks_file: str, special: tuple[tuple[str, int], ...]):
+def encoder(ranks_file: str, special: tuple[tuple[str, int], ...], pattern: str = PATTERN):
     """The byte-level BPE whose ranks ``ranks_file`` lists, with these special tokens."""
     import tiktoken
 
     with open(ranks_file, "rb") as lines:
         ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=dict(special))
+    return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens=dict(special))
+
+
+def token_ids(ranks_file: str, special: tuple[tuple[str, int], ...], text: str) -> np.ndarray:
+    """The ids of ``text``.
+
+    Very long white space exceeds what the pattern can match, so it is encoded on its own: it is
+    one unit, but for a last character that belongs to the text after it.
+    """
+    encode, found, start = encoder(ranks_file, special), [], 0
+    for run in LONG_SPACE.finditer(text):
+        followed = run.end() < len(text) and not any(text.startswith(name, run.end()) for name, _ in special)
+        end = run.end() - followed
+        unit = encoder(ranks_file, (), "(?s:.+)").encode_to_numpy(text[run.start() : end])
+        found += [encode.encode_to_numpy(text[start : run.start()], allowed_special="all"), unit]
+        start = end
+    return np.concatenate([*found, encode.encode_to_numpy(text[start:], allowed_special="all")])
 
 
 class Bins:
@@ -170,7 +188,6 @@ def pack_documents(
     schema.add("tokens", "binary").add("sequence_id", LongType()).add("offset", LongType())
 
     def run(frames):
-        encode = encoder(ranks_file, special)
         number, rows, held = 0, [], 0
 
         def packed():
@@ -189,7 +206,7 @@ def pack_documents(
         for frame in frames:
             task = int(frame["task"].iloc[0]) << 33 if len(frame) else 0
             for key, value in zip(frame["doc_id"].astype(object), frame["text"]):
-                ids = np.append(encode.encode_to_numpy(value or "", allowed_special="all"), end_token).astype("<u4")
+                ids = np.append(token_ids(ranks_file, special, value or ""), end_token).astype("<u4")
                 for piece, (start, length) in enumerate(cut(len(ids), capacity)):
                     rows.append((None if pd.isna(key) else key, piece, start, length, ids[start : start + length].tobytes()))
                 held += len(ids)

@@ -99,6 +99,11 @@ class QualityModel:
         return float(1 / (1 + np.exp(-np.clip(slope * self.margin(grams_present(text)) + offset, -30, 30))))
 
 
+def constant_model(score: float) -> QualityModel:
+    """Gives every text the same score."""
+    return QualityModel(np.zeros(DIMS), np.zeros(DIMS + 1), (0.0, float(np.log(score / (1 - score)))))
+
+
 def fit_quality(rows: list[np.ndarray], good: np.ndarray) -> QualityModel:
     """Fit the weights on four fifths of the rows and the curve on the rest."""
     held = np.arange(len(rows)) % 5 == 4
@@ -120,7 +125,8 @@ def learn_quality(
     """Learn from at most ``per_label`` different texts of each label (1 good, 0 bad).
 
     The label is a column of ``docs``, or of ``labels``, which has the column ``on`` in common.
-    Rows with a null text or another label are ignored; both labels must occur.
+    Rows with a null text or another label are ignored.  If a label has no text, nothing tells
+    texts apart: all then get the smoothed share of good ones, which is 0.5 without any text.
     """
 
     def present(frames):
@@ -139,7 +145,7 @@ def learn_quality(
     found = settled(sample.mapInPandas(present, "label int, key long, grams binary")).orderBy("key").collect()
     good = np.array([row["label"] == 1 for row in found], bool)
     if not good.any() or good.all():
-        raise ValueError("learning text quality needs texts of both labels")
+        return constant_model((good.sum() + 1) / (len(good) + 2) if len(good) else 0.5)
     return fit_quality([np.frombuffer(row["grams"], np.uint16).astype(np.int64) for row in found], good)
 
 

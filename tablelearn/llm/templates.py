@@ -20,6 +20,9 @@ UNITS = (
     "percent degrees dollars euros pounds cents"
 ).split()
 
+#: Items of fewer words turn up in other texts by chance.
+IN_PASSING = 5
+
 #: Benchmark windows that are matched in one pass; more of them take more passes.
 WINDOWS_PER_PASS = 500_000
 
@@ -53,6 +56,13 @@ def _window_hashes(words: Column, width: int) -> Column:
     return let(F.transform(words, lambda w: F.xxhash64(w)), hashes)
 
 
+def _sentence_hashes(text: Column, longest: int) -> Column:
+    """Hashes of the lines and sentences of 2 to ``longest`` words, like those of windows."""
+    sentences = F.transform(F.split(text, r"[.!?\n\r]+"), lambda s: F.split(F.lower(plain_words(s)), " "))
+    some = F.filter(sentences, lambda words: F.size(words).between(2, longest))
+    return F.transform(some, lambda words: F.xxhash64(F.transform(words, lambda w: F.xxhash64(w))))
+
+
 def benchmark_windows(items: DataFrame, item_id: str, text: str, width: int) -> DataFrame:
     """The windows of the benchmark: hash, item, place, values, and how they are to be matched.
 
@@ -89,7 +99,7 @@ def benchmark_windows(items: DataFrame, item_id: str, text: str, width: int) ->
     none = F.lit(None).cast(long.schema["slots"].dataType).alias("slots")
     template = long.where(~F.col("whole")).select("item", "place", "window", "slots", F.lit(False).alias("plain"), "whole", F.lit(width).alias("length"))
     verbatim = long.select("item", "place", F.col("other").alias("window"), none, F.lit(True).alias("plain"), "whole", F.lit(width).alias("length"))
-    short = plain.where(F.size("words") < width).select(
+    short = plain.where(F.size("words").between(2, width - 1)).select(
         "item",
         F.lit(0).alias("place"),
         F.xxhash64(F.transform("small", lambda w: F.xxhash64(w))).alias("window"),
@@ -117,20 +127,26 @@ def find_leaks(
     A window is found word for word, whatever its capitals, or by its template; the latter
     counts only where at least ``min_consistent`` of the placeholder values correspond one to
     one.  Items of fewer than ``width`` words, or made mostly of numbers and names, must be in
-    the text as a whole, word for word.  ``text_hash`` is ``xxhash64`` of the text, so copies
-    are judged once.  Null and empty texts and items never match.
+    the text as a whole, word for word; those of under ``IN_PASSING`` words must also be a whole
+    line or sentence of it, and single words say nothing and never match.  ``text_hash`` is
+    ``xxhash64`` of the text, so copies are judged once.  Null and empty texts and items never
+    match.
     """
     bench = settled(benchmark_windows(items, item_id, item_text, width))
     sizes = bench.groupBy("item", "whole").agg(F.countDistinct("place").alias("windows"))
     lengths = sorted(r[0] for r in bench.where(F.col("length") < width).select("length").distinct().collect())
-    plain = docs.select(F.xxhash64(text).alias("text_hash"), plain_words(F.col(text)).alias("plain"))
+    plain = docs.select(F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"), plain_words(F.col(text)).alias("plain"))
     words = plain.select(
         "text_hash",
+        "text",
         F.split("plain", " ").alias("words"),
         F.split(F.lower("plain"), " ").alias("small"),
         F.split(template_of(F.col("plain")), " ").alias("template"),
     )
-    kinds = [_window_hashes(F.col("template"), width), *(_window_hashes(F.col("small"), n) for n in (width, *lengths))]
+    inside = [n for n in lengths if n >= IN_PASSING]
+    kinds = [_window_hashes(F.col("template"), width), *(_window_hashes(F.col("small"), n) for n in (width, *inside))]
+    if inside != lengths:
+        kinds.append(_sentence_hashes(F.col("text"), IN_PASSING - 1))
     windows = words.select("text_hash", "words", F.explode(F.array(*kinds)).alias("windows"))
     windows = windows.select("text_hash", "words", F.posexplode("windows").alias("at", "window"))
 

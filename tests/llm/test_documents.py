@@ -113,11 +113,11 @@ def test_leaked_questions(spark):
 
 def test_short_items_and_items_of_numbers_or_names(spark):
     # made up for this test
-    items = [(1, "What is the capital of France?"), (2, "12 15 18 21 24 27 30 33 36 39"), (3, "Ann Bob Cid Dan Eve Fay Gus Hal Ida"), (4, "Why?"), (5, "?!")]
-    texts = ["so WHAT is the capital of france", "What is the capital of Spain?", "count 12, 15, 18, 21, 24, 27, 30, 33, 36, 39!", "12 15 18 21 24 27 30 33 36 40", "ann bob cid dan eve fay gus hal ida", "Why", "!"]
+    items = [(1, "What is the capital of France?"), (2, "12 15 18 21 24 27 30 33 36 39"), (3, "Ann Bob Cid Dan Eve Fay Gus Hal Ida"), (4, "Why?"), (5, "?!"), (6, "the"), (7, "Who was he?")]
+    texts = ["so WHAT is the capital of france", "What is the capital of Spain?", "count 12, 15, 18, 21, 24, 27, 30, 33, 36, 39!", "12 15 18 21 24 27 30 33 36 40", "ann bob cid dan eve fay gus hal ida", "Why", "!", "The end. Who was he?\nNo one.", "The man who was he said."]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = templates.leaked_documents(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
-    assert sorted((r["doc_id"], r["item_id"], r["share"]) for r in got) == [(0, 1, 1.0), (2, 2, 1.0), (4, 3, 1.0), (5, 4, 1.0)]
+    assert sorted((r["doc_id"], r["item_id"], r["share"]) for r in got) == [(0, 1, 1.0), (2, 2, 1.0), (4, 3, 1.0), (7, 7, 1.0)]
 
 
 def test_every_pass_over_the_benchmark_counts(spark, monkeypatch):
@@ -259,3 +259,15 @@ def test_long_threads(spark):
     done = chat.format_replies(spark.createDataFrame(rows, SCHEMA))
     turns = done.select(chat.read_turns(F.col("formatted"))).first()[0]
     assert [t["text"] for t in turns] == [f"say {i}" for i in range(300)]
+
+
+def test_very_long_white_space_is_encoded_like_any_other(ranks):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    special = (("<|endoftext|>", 50256),)
+    for space in ("\n" * 300_000, " " * 20_001, "\n \t" * 9_000):
+        for after in ("", "word", "<|endoftext|>x", "\n."):
+            text = f"one {space}{after} two{space}"
+            got = packing.token_ids(ranks, special, text)
+            assert got.tolist() == tokenizer.encode(text, add_special_tokens=False).ids

@@ -62,8 +62,15 @@ def test_quality_of_odd_texts(spark):
     odd = spark.createDataFrame([(None,), ("",), ("fine words",), ("## !!",)], "text string")
     got = [r["score"] for r in quality.score_quality(odd, model).collect()]
     assert got[0] == got[1] and got[2] > 0.5 > got[3]
-    with pytest.raises(ValueError):
-        quality.learn_quality(labelled.where("quality = 1"))
+
+
+@pytest.mark.parametrize("label, least, most", [(1, 0.9, 1), (0, 0, 0.1), (2, 0.5, 0.5)])
+def test_quality_without_both_labels(spark, label, least, most):
+    labelled = spark.createDataFrame([(f"words {i}", i % 2) for i in range(40)], "text string, quality int")
+    model = quality.learn_quality(labelled.where(F.col("quality") == label))
+    got = {r["score"] for r in quality.score_quality(labelled, model).collect()}
+    assert len(got) == 1 and least <= got.pop() <= most
+    assert quality.score_quality(labelled.where("false"), model).collect() == []
 
 
 def test_dual_descent_finds_the_smallest_loss():

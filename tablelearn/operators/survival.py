@@ -184,7 +184,8 @@ def aft_calibration(
 
     Censoring removes late events, so the share is not the probability itself.  The expected
     share sums, over all held-out records, the cumulative hazard up to the quantile or the
-    record's own end, whichever comes first, and divides by the observed events.
+    record's own end, whichever comes first, and divides by the observed events.  Each
+    probability has a row, also when nothing is held out.
     """
     scored = held_out.withColumn("_scale", F.exp(linear_predictor(fit)))
     levels = F.explode(F.array(*[F.lit(float(p)) for p in probabilities])).alias("probability")
@@ -193,12 +194,14 @@ def aft_calibration(
     below = event & (F.col("duration") < F.col("_scale") * F.pow(hazard, F.lit(fit.scale)))
     reached = F.least(F.pow(F.col("duration") / F.col("_scale"), F.lit(1 / fit.scale)), hazard)
     observed = F.count_if(event)
-    return scored.select("*", levels).groupBy("probability").agg(
+    found = scored.select("*", levels).groupBy("probability").agg(
         F.count(F.lit(1)).cast("bigint").alias("held_out"),
         observed.cast("bigint").alias("observed"),
         F.when(observed > 0, F.count_if(below) / observed).alias("share"),
         F.when(observed > 0, F.sum(reached) / observed).alias("expected_share"),
     )
+    wanted = held_out.sparkSession.createDataFrame([(float(p),) for p in probabilities], "probability double")
+    return wanted.join(found, "probability", "left").fillna(0, ["held_out", "observed"])
 
 
 def survival_curve(records: DataFrame, folder: str) -> DataFrame:

@@ -247,7 +247,7 @@ def scorable_test(spark: SparkSession, folder: str) -> DataFrame:
 
 def index_test_labels(spark: SparkSession, folder: str) -> DataFrame:
     """(image_id, label, label_index) for test rows whose label is in the vocabulary."""
-    vocab = training_vocabulary(spark, folder)
+    vocab = F.broadcast(training_vocabulary(spark, folder))  # clean labels are digits: ten rows
     return index_labels(scorable_test(spark, folder).select("image_id", "label"), vocab).select(
         "image_id", "label", "label_index"
     )
@@ -255,7 +255,7 @@ def index_test_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 def decode_test_labels(spark: SparkSession, folder: str) -> DataFrame:
     """(image_id, label_index, decoded_label): index then decode each clean test label."""
-    vocab = training_vocabulary(spark, folder)
+    vocab = F.broadcast(training_vocabulary(spark, folder))  # ten rows at most
     clean = clean_status(spark, folder, "test").select("image_id", "label")
     indexed = index_labels(clean, vocab)
     return decode_labels(indexed, vocab).select("image_id", "label_index", "decoded_label")

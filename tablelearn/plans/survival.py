@@ -40,7 +40,7 @@ def fitted(spark: SparkSession, folder: str) -> tuple[DataFrame, sv.AFTFit]:
 
 def aft_calibration(spark: SparkSession, folder: str) -> DataFrame:
     """Observed and expected shares of held-out events below the fitted quantiles."""
-    table = sv.survival_table(records(spark, folder))
+    table = sv.survival_table(records(spark, folder)).where(cox.finite("duration"))
     held = unit_hash("aft", "record_id") >= 0.8
     return sv.aft_calibration(table.where(held), sv.aft_fit(table.where(~held)))
 

@@ -70,3 +70,9 @@ def test_all_censored_still_fits(spark):
     df = spark.createDataFrame(rows, "record_id bigint, duration double, censor double, features array<double>")
     fit = sv.aft_fit(sv.survival_table(df))
     assert fit.scale > 0
+
+
+def test_calibration_has_a_row_for_each_probability(spark, sf001):
+    table = plans.survival_table(spark, sf001)
+    rows = sv.aft_calibration(table.where("false"), sv.aft_fit(table)).collect()
+    assert sorted(map(tuple, rows)) == [(0.3, 0, 0, None, None), (0.6, 0, 0, None, None)]

@@ -40,7 +40,7 @@ def token_ids(ranks_file: str, special: tuple[tuple[str, int], ...], text: str)
     one unit, but for a last character that belongs to the text after it.
     """
     encode, found, start = encoder(ranks_file, special), [], 0
-    for run in LONG_SPACE.finditer(text):
+    for run in LONG_SPACE.finditer(text) if len(text) >= 10_000 else ():
         followed = run.end() < len(text) and not any(text.startswith(name, run.end()) for name, _ in special)
         end = run.end() - followed
         unit = encoder(ranks_file, (), "(?s:.+)").encode_to_numpy(text[run.start() : end])

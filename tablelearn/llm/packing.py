@@ -21,6 +21,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 LONG_SPACE = re.compile(r"\s{10000,}")
 #: Tokens that are packed together; a task holds this many at a time.
 WINDOW = 8_000_000
+#: Bytes of text that a task gets at least, on average: some hundred sequences.
+TASK_BYTES = 4_000_000
 
 
 @lru_cache(maxsize=4)
@@ -177,8 +179,9 @@ def pack_documents(
     unsigned 32-bit ids), ``sequence_id`` and ``offset`` (place in the sequence, without gaps).
 
     Each task packs the documents it reads, ``WINDOW`` tokens at a time, so no text or token
-    is shuffled; a window leaves about one sequence partly filled.  ``ranks_file`` must be
-    readable on every executor.
+    is shuffled; a window leaves about one sequence partly filled.  Small partitions are read
+    together, so that these are few.  Repeated rows are packed like any others.  ``ranks_file``
+    must be readable on every executor.
     """
     special = tuple(sorted((special_tokens or {}).items()))
     id_type = docs.schema[doc_id].dataType
@@ -215,5 +218,7 @@ def pack_documents(
         if rows:
             yield from packed()
 
-    source = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.spark_partition_id().alias("task"))
+    size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).coalesce(1 + size // TASK_BYTES)
+    source = docs.withColumn("task", F.spark_partition_id())
     return source.mapInPandas(run, schema)

@@ -1,7 +1,9 @@
 """Boilerplate lines, benchmark leaks, main text, packing and chat formatting."""
 
+import math
 import os
 import random
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -174,6 +176,55 @@ def ranks():
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
+def test_comments_teasers_and_ids():
+    pages_and_texts = [
+        ("<main><article><p>Story</p></article><article class=comment><p>I disagree</p></article></main>", "Story"),
+        ("<article><p>Read next</p></article><div><p>The main story stands outside and is longer</p></div>", "Read next\n\nThe main story stands outside and is longer"),
+        ("<article><section id=search><h2 id=related>Search</h2>Text</section><div id=comments>Me too</div></article>", "Search\n\nText"),
+    ]
+    for page, text in pages_and_texts:
+        assert "\n\n".join(b.text for b in pages.article_blocks(pages.read_page(page)[0])) == text
+
+
+def test_unclosed_and_nested_tags_take_little_time():
+    start = time.process_time()
+    for page in ("<a " * 100_000, "<div>x" * 100_000, "<!--" * 100_000):
+        pages.read_page(page)
+    assert time.process_time() - start < 5
+
+
+def plain_tree(rows: list[str]) -> set[int]:
+    """Low paths of one host by dictionaries, from the definition of importance."""
+    texts, styles, with_path, above = defaultdict(Counter), defaultdict(Counter), Counter(), {}
+    for page in rows:
+        blocks, children = pages.read_page(page)
+        for path in {b.path for b in blocks}:
+            with_path[path] += 1
+            texts[path].update({b.text for b in blocks if b.path == path})
+        above |= {b.path: b.above for b in blocks}
+        for path in {a for b in blocks for a in b.above}:
+            styles[path][children[path]] += 1
+    worth = {}
+    for path, m in with_path.items():
+        content = 1 - sum(math.log(n) for n in texts[path].values()) / len(texts[path]) / math.log(m)
+        layouts = [-sum(n / s.total() * math.log(n / s.total()) for n in s.values()) / math.log(s.total()) for s in map(styles.get, above[path])]
+        worth[path] = content, (content + max(layouts)) / 2
+    most = max(w for _, w in worth.values())
+    return {path for path, (content, w) in worth.items() if content < 0.3 or w < 0.7 * most}
+
+
+def test_style_tree_finds_changing_adverts_without_marks(spark):
+    # made-up pages: no element says what it is, and adverts and menus change from page to page
+    rows = []
+    for i in range(40):
+        story = "".join(f"<p>Part {k} of story {i}</p>" for k in range(1 + i * 7 % 11))
+        rows.append(f"<body><ul><li>Topic {i % 9}</li><li>Topic {i % 7}</li></ul><div class=b1>Buy {i % 13}</div><div class=b2><h1>Story {i}</h1>{story}</div><div class=b3>(c) {i}</div>")
+    frame = spark.createDataFrame([("http://a.org/", r) for r in rows], "url string, html string")
+    assert set(pages.template_paths(frame).first()["paths"]) == plain_tree(rows)
+    got = {r["text"] for r in pages.main_text(frame).collect()}
+    assert got == {"\n\n".join([f"Story {i}", *[f"Part {k} of story {i}" for k in range(1 + i * 7 % 11)]]) for i in range(40)}
+
+
 def test_packed_documents_read_back(spark, ranks):
     from tokenizers import Tokenizer
 
@@ -271,3 +322,12 @@ def test_very_long_white_space_is_encoded_like_any_other(ranks):
             text = f"one {space}{after} two{space}"
             got = packing.token_ids(ranks, special, text)
             assert got.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_small_partitions_are_packed_together(spark, ranks):
+    rng = random.Random(2)
+    rows = [(i, " ".join(["word"] * rng.randint(50, 900))) for i in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(64)
+    got = packing.pack_documents(docs, ranks).groupBy("sequence_id").agg(F.sum("length").alias("n")).collect()
+    least = -(-sum(r.n for r in got) // 2048)
+    assert max(r.n for r in got) <= 2048 and len(got) <= 1.01 * least

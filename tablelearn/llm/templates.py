@@ -23,6 +23,9 @@ UNITS = (
 #: Items of fewer words turn up in other texts by chance.
 IN_PASSING = 5
 
+#: Windows of a text that are matched together; a match keeps the words of its part, not of the text.
+PART = 500
+
 #: Benchmark windows that are matched in one pass; more of them take more passes.
 WINDOWS_PER_PASS = 500_000
 
@@ -136,19 +139,32 @@ def find_leaks(
     sizes = bench.groupBy("item", "whole").agg(F.countDistinct("place").alias("windows"))
     lengths = sorted(r[0] for r in bench.where(F.col("length") < width).select("length").distinct().collect())
     plain = docs.select(F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"), plain_words(F.col(text)).alias("plain"))
-    words = plain.select(
-        "text_hash",
-        "text",
+    inside = [n for n in lengths if n >= IN_PASSING]
+
+    def text_parts(words: Column) -> Column:
+        def part(first: Column) -> Column:
+            def windows(kind: str, n: int) -> Column:
+                return _window_hashes(F.slice(words[kind], first + 1, PART + n - 1), n)
+
+            kinds = [windows("template", width), *(windows("small", n) for n in (width, *inside))]
+            own = F.slice(words["words"], first + 1, PART + width - 1)
+            return F.struct(first.alias("first"), own.alias("words"), F.array(*kinds).alias("windows"))
+
+        return F.transform(F.sequence(F.lit(0), F.size(words["words"]) - 1, F.lit(PART)), part)
+
+    words = F.struct(
         F.split("plain", " ").alias("words"),
         F.split(F.lower("plain"), " ").alias("small"),
         F.split(template_of(F.col("plain")), " ").alias("template"),
     )
-    inside = [n for n in lengths if n >= IN_PASSING]
-    kinds = [_window_hashes(F.col("template"), width), *(_window_hashes(F.col("small"), n) for n in (width, *inside))]
+    parts = let(words, text_parts)
     if inside != lengths:
-        kinds.append(_sentence_hashes(F.col("text"), IN_PASSING - 1))
-    windows = words.select("text_hash", "words", F.explode(F.array(*kinds)).alias("windows"))
-    windows = windows.select("text_hash", "words", F.posexplode("windows").alias("at", "window"))
+        sentences = F.array(_sentence_hashes(F.col("text"), IN_PASSING - 1)).alias("windows")
+        no_words = F.array().cast("array<string>").alias("words")
+        parts = F.concat(parts, F.array(F.struct(F.lit(0).alias("first"), no_words, sentences)))
+    windows = plain.where("text is not null").select("text_hash", F.explode(parts).alias("part"))
+    windows = windows.select("text_hash", "part.first", "part.words", F.explode("part.windows").alias("windows"))
+    windows = windows.select("text_hash", "first", "words", F.posexplode("windows").alias("at", "window"))
 
     passes = max(1, -(-bench.count() // WINDOWS_PER_PASS))
     matches = None
@@ -160,7 +176,7 @@ def find_leaks(
             lambda s: F.struct(s["value"].alias("asked"), F.lower(F.element_at("words", F.col("at") + s["at"])).alias("found")),
         )
         hit = windows.join(F.broadcast(part), "window").select(
-            "text_hash", "item", (F.col("at") - F.col("place")).alias("shift"), "place", "plain", pairs.alias("pairs")
+            "text_hash", "item", (F.col("first") + F.col("at") - F.col("place")).alias("shift"), "place", "plain", pairs.alias("pairs")
         )
         matches = hit if matches is None else matches.union(hit)
 

@@ -99,6 +99,17 @@ CHANGED = "A train leaves Madrid at 35 mph and another train leaves Paris toward
 MIXED = "A train leaves Madrid at 35 mph and another train leaves Paris toward Lisbon at 75 mph so when will they meet"
 
 
+def test_leaks_in_long_texts(spark):
+    # made up for the test: one question over and over, and one that lies across two parts of a text
+    question = "how many green apples does a farmer carry home when every basket holds seven of them"
+    texts = {1: f"{question}. " * 3000, 2: "so " * (templates.PART - 7) + question, 3: "so " * 3000}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    items = spark.createDataFrame([(1, question)], "item_id long, text string")
+    got = templates.leaked_documents(docs, items).collect()
+    assert sorted(map(tuple, got)) == [(1, 1, 1.0), (2, 1, 1.0)]
+    assert [row["doc_id"] for row in templates.drop_leaks(docs, items).collect()] == [3]
+
+
 def test_leaked_questions(spark):
     filler = " ".join(f"some{i} ordinary{i} words{i}" for i in range(40))
     texts = {1: QUESTION, 2: f"{filler}. {CHANGED}? {filler}", 3: filler, 4: None, 5: "", 6: " ".join(QUESTION.split()[:9]), 7: f"{filler}\n{QUESTION.upper()}", 8: MIXED, 9: QUESTION}

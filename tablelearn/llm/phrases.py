@@ -7,7 +7,8 @@ one on the border turns out frequent, longer phrases may have been missed; anoth
 those that it makes possible, until the border holds nothing frequent.
 
 What was proposed is kept as a field of bits, one for a hash of each phrase.  Two phrases that
-share a bit only cost some more counting; the counts in the result are exact.
+share a bit only cost some more counting, and so do those whose counts are added up together because
+their hashes start alike; the counts in the result are exact.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ LOWER = bytes.maketrans(
 WINDOW = 1_000_000
 #: Fewest and most bits that remember what was proposed (2^27 bits are 16 MB).
 LEAST_BITS, MOST_BITS = 20, 27
+#: Counts are added up by the first PART_BITS + PLACE_BITS bits of a hash; the first ones choose the group.
+PART_BITS, PLACE_BITS = 11, 24
 #: Odd multipliers that spread the bits of a hash.
 SPREAD, STEP = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
@@ -85,17 +88,49 @@ def sequences(ids: np.ndarray, hashes: np.ndarray, most: int, bits: np.ndarray |
         unit[at] = place + 1
 
 
+def pack_counts(words: int, hashes: np.ndarray, n: np.ndarray) -> pd.DataFrame:
+    """Sequences of ``words`` words as one row for each group of hashes: 3 bytes a hash, and their counts.
+
+    Most sequences occur once.  They have rows of their own, without counts.
+    """
+    rows, starts = [], np.arange(2**PART_BITS + 1) << PLACE_BITS
+    for some in (n == 1, n > 1):
+        place, counts = (hashes[some] >> np.uint64(64 - PART_BITS - PLACE_BITS)).astype(np.int64), n[some]
+        order = np.argsort(place)
+        place, counts = place[order], counts[order]
+        low = place.astype("<u4").view(np.uint8).reshape(-1, 4)[:, :3]
+        ends = np.searchsorted(place, starts)
+        for part in np.flatnonzero(np.diff(ends)):
+            own = slice(ends[part], ends[part + 1])
+            rows.append((part, words, low[own].tobytes(), counts[own].astype(np.uint32).tobytes() if counts[own.start] > 1 else b""))
+    return pd.DataFrame(rows, columns=["part", "words", "hashes", "n"])
+
+
+def add_counts(rows: pd.DataFrame, least: int) -> pd.DataFrame:
+    """``words`` and ``hash`` of the sequences in rows of ``pack_counts`` that occur ``least`` times in all."""
+    sizes = [len(hashes) // 3 for hashes in rows["hashes"]]
+    place = np.zeros((sum(sizes), 4), np.uint8)
+    place[:, :3] = np.frombuffer(b"".join(rows["hashes"]), np.uint8).reshape(-1, 3)
+    keys = np.repeat(rows["words"].to_numpy(np.int64), sizes) << PLACE_BITS | place.view("<u4")[:, 0]
+    n = np.concatenate([np.frombuffer(n, np.uint32) if n else np.ones(size, np.uint32) for n, size in zip(rows["n"], sizes)])
+    keys, at = np.unique(keys, return_inverse=True)
+    keys = keys[np.bincount(at, n) >= least]
+    first = int(rows["part"].iloc[0]) << PLACE_BITS
+    hashes = (first | keys & (2**PLACE_BITS - 1)).astype(np.uint64) << np.uint64(64 - PART_BITS - PLACE_BITS)
+    return pd.DataFrame({"words": keys >> PLACE_BITS, "hash": hashes.view(np.int64)})
+
+
 def count_sequences(
     docs: DataFrame, most: int, bits: np.ndarray | None = None, counted: np.ndarray | None = None, named: bool = False
 ) -> DataFrame:
     """Counts of word sequences in ``docs`` (``lang``, ``text``), not yet added up over tasks.
 
-    ``words`` (how many), ``hash`` and ``n``; see ``sequences`` for ``bits`` and ``counted``.
+    The rows are those of ``pack_counts``; see ``sequences`` for ``bits`` and ``counted``.
     With ``named``, only sequences in ``bits`` are counted, with their ``lang`` and ``phrase``, and
     a row of 0 words has the number of all words of a language.
     """
     shared = docs.sparkSession.sparkContext.broadcast((bits, counted))  # 2^MOST_BITS bits each at most
-    columns = ["words", "lang", "phrase", "n"] if named else ["words", "hash", "n"]
+    columns = ["words", "lang", "phrase", "n"]
 
     def run(frames):
         import xxhash
@@ -110,20 +145,19 @@ def count_sequences(
             # frequent phrases hold frequent words only, and single words come first
             text, langs = np.empty(len(names), object), np.empty(len(names), object)
             for words_in, parts, found, n in sequences(np.concatenate(held), hashes, most, bits, counted):
-                if named:
-                    frequent = holds(bits, found)
-                    parts, n = parts[frequent], n[frequent]
-                    if words_in == 1:
-                        some = [names[i] for i in parts[:, 0]]
-                        langs[parts[:, 0]], text[parts[:, 0]] = [lang for lang, _ in some], [word.decode() for _, word in some]
+                if not named:
+                    yield pack_counts(words_in, found, n)
+                    continue
+                frequent = holds(bits, found)
+                parts, n = parts[frequent], n[frequent]
+                if words_in == 1:
+                    some = [names[i] for i in parts[:, 0]]
+                    langs[parts[:, 0]], text[parts[:, 0]] = [lang for lang, _ in some], [word.decode() for _, word in some]
                 for at in range(0, len(n), 50_000):
                     rows = slice(at, at + 50_000)
                     frame = pd.DataFrame({"words": words_in, "n": n[rows]})
-                    if named:
-                        first, *more = parts[rows].T
-                        frame["lang"], frame["phrase"] = langs[first], sum((" " + text[word] for word in more), text[first])
-                    else:
-                        frame["hash"] = found[rows].view(np.int64)
+                    first, *more = parts[rows].T
+                    frame["lang"], frame["phrase"] = langs[first], sum((" " + text[word] for word in more), text[first])
                     yield frame[columns]
 
         for frame in itertools.chain(frames, [None]):
@@ -147,7 +181,7 @@ def count_sequences(
         if named and totals:
             yield pd.DataFrame([(0, lang, "", n) for lang, n in totals.items()], columns=columns)
 
-    schema = "words int, lang string, phrase string, n long" if named else "words int, hash long, n long"
+    schema = "words int, lang string, phrase string, n long" if named else "part int, words int, hashes binary, n binary"
     return docs.select("lang", "text").mapInPandas(run, schema)
 
 
@@ -183,8 +217,7 @@ def frequent_sequences(docs: DataFrame, min_count: int, most: int, share: int =
     """
 
     def frequent(found: DataFrame, least: int) -> DataFrame:
-        sums = found.groupBy("words", "hash").agg(F.sum("n").alias("n"))
-        return settled(sums.where(F.col("n") >= least).select("words", "hash"))
+        return settled(found.groupBy("part").applyInPandas(lambda rows: add_counts(rows, least), "words int, hash long"))
 
     sample = docs.where(F.pmod(F.xxhash64("text"), F.lit(share)) == 0)
     proposed = frequent(count_sequences(sample, most), max(2, min_count // (2 * share)))

@@ -4,10 +4,12 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from tablelearn.llm import phrases
-from tablelearn.llm.phrases import frequent_sequences, mine_phrases
+from tablelearn.llm.phrases import add_counts, frequent_sequences, mine_phrases, pack_counts
 
 SCHEMA = "doc_id long, lang string, text string, phrase string, n long"
 
@@ -61,3 +63,14 @@ def test_counts_are_whole_when_the_sample_proposes_nothing(spark, monkeypatch):
     for share in (3, 10**9):
         found = frequent_sequences(frame, 5, 3, share).where("words > 0").collect()
         assert sorted((r["lang"], r["phrase"], r["n"]) for r in found) == sorted(want)
+
+
+def test_counts_take_few_bytes():
+    rnd = np.random.default_rng(5)
+    hashes, n = rnd.integers(0, 2**64, 20_000, np.uint64), np.ones(20_000, np.int64)
+    n[:3] = 9, 4, 70_000
+    packed = [pack_counts(2, hashes, n), pack_counts(2, hashes[:2], n[:2]), pack_counts(3, hashes[:1], n[:1])]
+    rows = pd.concat(packed)
+    assert rows["hashes"].map(len).sum() + rows["n"].map(len).sum() < 3.01 * len(hashes)
+    found = pd.concat([add_counts(part, 10) for _, part in rows.groupby("part")])
+    assert sorted(zip(found["words"], found["hash"].to_numpy().view(np.uint64) >> 40)) == sorted((2, hashes[i] >> 40) for i in (0, 2))

@@ -33,7 +33,7 @@ WINDOW = 1_000_000
 #: Fewest and most bits that remember what was proposed (2^27 bits are 16 MB).
 LEAST_BITS, MOST_BITS = 20, 27
 #: Counts are added up by the first PART_BITS + PLACE_BITS bits of a hash; the first ones choose the group.
-PART_BITS, PLACE_BITS = 11, 24
+PART_BITS, PLACE_BITS = 11, 22
 #: Odd multipliers that spread the bits of a hash.
 SPREAD, STEP = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
@@ -88,31 +88,39 @@ def sequences(ids: np.ndarray, hashes: np.ndarray, most: int, bits: np.ndarray |
         unit[at] = place + 1
 
 
+def squeeze(numbers: np.ndarray) -> bytes:
+    """Numbers below 2^24 as all their lowest bytes, then the middle and the highest ones, which are mostly zeros."""
+    return numbers.astype("<u4").view(np.uint8).reshape(-1, 4)[:, :3].T.tobytes()
+
+
+def unsqueeze(packed: bytes) -> np.ndarray:
+    low, middle, high = np.frombuffer(packed, np.uint8).reshape(3, -1).astype(np.int64)
+    return low | middle << 8 | high << 16
+
+
 def pack_counts(words: int, hashes: np.ndarray, n: np.ndarray) -> pd.DataFrame:
-    """Sequences of ``words`` words as one row for each group of hashes: 3 bytes a hash, and their counts.
+    """Sequences of ``words`` words as one row for each group of hashes: the steps between them, and their counts.
 
-    Most sequences occur once.  They have rows of their own, without counts.
+    Steps are small, so most of their bytes are zeros, which a shuffle compresses.  Most sequences occur
+    once.  They have rows of their own, without counts; others count as 2^24 - 1 at most.
     """
     rows, starts = [], np.arange(2**PART_BITS + 1) << PLACE_BITS
     for some in (n == 1, n > 1):
         place, counts = (hashes[some] >> np.uint64(64 - PART_BITS - PLACE_BITS)).astype(np.int64), n[some]
         order = np.argsort(place)
         place, counts = place[order], counts[order]
-        low = place.astype("<u4").view(np.uint8).reshape(-1, 4)[:, :3]
         ends = np.searchsorted(place, starts)
         for part in np.flatnonzero(np.diff(ends)):
             own = slice(ends[part], ends[part + 1])
-            rows.append((part, words, low[own].tobytes(), counts[own].astype(np.uint32).tobytes() if counts[own.start] > 1 else b""))
+            steps = np.diff(place[own], prepend=starts[part])
+            rows.append((part, words, squeeze(steps), squeeze(np.minimum(counts[own], 2**24 - 1)) if counts[own.start] > 1 else b""))
     return pd.DataFrame(rows, columns=["part", "words", "hashes", "n"])
 
 
 def add_counts(rows: pd.DataFrame, least: int) -> pd.DataFrame:
     """``words`` and ``hash`` of the sequences in rows of ``pack_counts`` that occur ``least`` times in all."""
-    sizes = [len(hashes) // 3 for hashes in rows["hashes"]]
-    place = np.zeros((sum(sizes), 4), np.uint8)
-    place[:, :3] = np.frombuffer(b"".join(rows["hashes"]), np.uint8).reshape(-1, 3)
-    keys = np.repeat(rows["words"].to_numpy(np.int64), sizes) << PLACE_BITS | place.view("<u4")[:, 0]
-    n = np.concatenate([np.frombuffer(n, np.uint32) if n else np.ones(size, np.uint32) for n, size in zip(rows["n"], sizes)])
+    keys = np.concatenate([words << PLACE_BITS | np.cumsum(unsqueeze(steps)) for words, steps in zip(rows["words"], rows["hashes"])])
+    n = np.concatenate([unsqueeze(n) if n else np.ones(len(steps) // 3, np.int64) for n, steps in zip(rows["n"], rows["hashes"])])
     keys, at = np.unique(keys, return_inverse=True)
     keys = keys[np.bincount(at, n) >= least]
     first = int(rows["part"].iloc[0]) << PLACE_BITS
@@ -230,7 +238,9 @@ def frequent_sequences(docs: DataFrame, min_count: int, most: int, share: int =
         if not (border & ~bits).any():
             break
         bits, counted = bits | border, bits
-    sums = count_sequences(docs, most, names, named=True).groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n"))
+    sums = count_sequences(docs, most, names, named=True).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    words = F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " ")))  # not shuffled with each count
+    sums = sums.select("lang", words.alias("words"), "phrase", "n")
     return sums.where((F.col("n") >= min_count) | (F.col("words") == 0))
 
 

@@ -128,3 +128,18 @@ def test_confusion_matrix_has_a_column_for_every_prediction(spark):
         {"label": 1, "scored": 2, "correct": 1, "pred_1": 1, "pred_12": 1},
         {"label": 12, "scored": 2, "correct": 1, "pred_1": 0, "pred_12": 1},
     ]
+
+
+def test_tree_passes_take_no_task_for_each_partition(spark):
+    context = spark.sparkContext
+    cores = context.defaultParallelism
+    rows = spark.range(0, 400, 1, 4 * cores).select((F.col("id") % 2).cast("int").alias("label"), F.array("id", F.col("id") % 7).alias("pixels"))
+    context.setJobGroup("tree passes", "")
+    try:
+        clf.fit_workflow(rows, clf.tree(max_depth=5))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    last = tracker.getJobInfo(max(tracker.getJobIdsForGroup("tree passes")))
+    ran = [stage for stage in map(tracker.getStageInfo, last.stageIds) if stage and stage.numCompletedTasks]
+    assert ran and max(stage.numTasks for stage in ran) <= cores

@@ -31,6 +31,16 @@ def test_minimum_of_a_narrow_valley():
     assert np.allclose(perceptron.minimise(valley, np.array([-1.2, 1.0]), 200, 1e-14), 1, atol=1e-4)
 
 
+def test_small_blocks_are_multiplied_together():
+    rows, labels = np.arange(46, dtype=np.uint8).reshape(23, 2), np.arange(23, dtype=np.int32)
+    blocks = [(labels[at : at + 4], rows[at : at + 4]) for at in range(0, 23, 4)]
+    found = list(perceptron.joined(blocks, 12))
+    assert [len(part) for part, _ in found] == [12, 4, 4, 3]
+    assert (np.concatenate([part for part, _ in found]) == labels).all()
+    assert (np.concatenate([part for _, part in found]) == rows).all()
+    assert not list(perceptron.joined([], 10))
+
+
 def test_one_file_is_fitted_by_all_cores(spark):
     rows = [([float(i % 256), 0.5 if i == 3 else 7.0], i % 3) for i in range(2000)]
     blocks = matrix_blocks(spark.createDataFrame(rows, "pixels array<double>, label int").coalesce(1), "pixels", "label", 10)
